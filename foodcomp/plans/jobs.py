@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foodcomp.operators import catalog, ingest, meals, metering, quality
+from foodcomp.operators import catalog, ingest, meals, metering, quality, search
 from foodcomp.plans.snapshot import Snapshot
 from foodcomp.sources.tables import Tables
 
@@ -281,3 +281,67 @@ def late_request_summary(spark: SparkSession, base: str, lateness_seconds: int =
 def key_activity_audit(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return metering.key_activity_audit(metering.request_log(t.api_requests), t.api_keys)
+
+
+# -- search -----------------------------------------------------------------
+
+def name_variants(spark: SparkSession, base: str) -> DataFrame:
+    return search.name_variants(Snapshot(spark, base).master)
+
+
+def synonym_aliases(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base)
+    return search.synonym_aliases(s.term_matches, s.synonyms)
+
+
+def compound_aliases(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.compound_aliases(s.term_matches, s.synonyms)
+
+
+def build_aliases(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.build_aliases(s.master, s.term_matches, s.synonyms)
+
+
+def alias_stats(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.alias_stats(s.aliases, s.master)
+
+
+def search_tokens(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.search_tokens(s.master, s.aliases)
+
+
+def keyword_search(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.keyword_search(s.t.search_queries, s.master)
+
+
+def token_search(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.token_search(s.t.search_queries, s.postings)
+
+
+def alias_search(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.alias_search(s.t.search_queries, s.aliases)
+
+
+def fallback_search(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.fallback_search(s.t.search_queries, s.postings, s.aliases)
+
+
+def _hybrid(s: Snapshot) -> DataFrame:
+    return search.hybrid_search(s.t.search_queries, s.master, s.postings, s.aliases)
+
+
+def hybrid_search(spark: SparkSession, base: str) -> DataFrame:
+    return _hybrid(Snapshot(spark, base, materialize=True))
+
+
+def unanswered_queries(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base, materialize=True)
+    return search.unanswered_queries(s.t.search_queries, _hybrid(s))

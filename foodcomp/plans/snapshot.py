@@ -12,15 +12,30 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foodcomp.operators import ingest
+from foodcomp.operators import ingest, search
+from foodcomp.session import ensure_checkpoint_dir
 from foodcomp.sources.tables import Tables
 
 
 class Snapshot:
-    def __init__(self, spark: SparkSession, base: str):
+    """Core frames of one input folder.
+
+    With ``materialize=True`` the frames that queries reference several times
+    (foods, facts, definitions, aliases, token postings) are computed once and
+    checkpointed into ``spark.checkpoint.dir``: reliable storage that survives
+    executor loss, and a lineage cut that keeps later plans small.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, materialize: bool = False):
         self.spark = spark
         self.base = base
+        self.materialize = materialize
         self.t = Tables(spark, base)
+        if materialize:
+            ensure_checkpoint_dir(spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
@@ -52,15 +67,28 @@ class Snapshot:
 
     @cached_property
     def master(self) -> DataFrame:
-        return ingest.master_from_winners(self.winners)
+        return self._keep(ingest.master_from_winners(self.winners))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return ingest.dedupe_facts(self.sheet_rows, self.layouts)
+        return self._keep(ingest.dedupe_facts(self.sheet_rows, self.layouts))
 
     @cached_property
     def definitions(self) -> DataFrame:
-        return ingest.label_definitions(self.sheet_rows, self.layouts, self.labels, self.suffixes)
+        return self._keep(ingest.label_definitions(self.sheet_rows, self.layouts, self.labels,
+                                                   self.suffixes))
+
+    @cached_property
+    def term_matches(self) -> DataFrame:
+        return self._keep(search.term_matches(self.master, self.synonyms))
+
+    @cached_property
+    def aliases(self) -> DataFrame:
+        return self._keep(search.build_aliases(self.master, self.term_matches, self.synonyms))
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self._keep(search.search_tokens(self.master, self.aliases))
 
     @cached_property
     def tables(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job in this library relies on: UTC day boundaries for metering,
@@ -18,11 +20,16 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "foodcomp", extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the library's base settings."""
+                  app_name: str = "foodcomp", driver_memory: str = "16g",
+                  extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the library's base settings.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    knob; on a cluster, executor memory is configured by the deployment."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -43,11 +50,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return ``spark.checkpoint.dir``, setting it to ``fallback`` only when unset."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Return ``spark.checkpoint.dir``, setting it only when it is unset.
+
+    Without a ``fallback``, a fresh folder is created only for a local-mode
+    session (one machine, so local disk is shared by every task); a cluster
+    session without the setting is an error, never a machine-local folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
+        if fallback is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+            fallback = tempfile.mkdtemp(prefix="foodcomp-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
