@@ -25,8 +25,8 @@ DEFAULT_TABLE = "main"
 # Headline nutrients of the meal panel, in display order.
 KEY_PANEL_TAGS = ["ENERC_KCAL", "PROT-", "FAT-", "CHOCDF-", "FIB-", "WATER", "NA", "K", "CA",
                   "FE", "VITC", "THIA", "RIBF"]
-VALUE_DECIMAL = "decimal(24,8)"
-AMOUNT_DECIMAL = "decimal(16,6)"
+VALUE_DECIMAL = "decimal(18,8)"
+AMOUNT_DECIMAL = "decimal(18,6)"
 
 
 def explode_portions(meal_specs: DataFrame) -> DataFrame:
