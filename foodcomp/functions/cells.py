@@ -55,3 +55,34 @@ def remark_text(raw: Column | str) -> Column:
             .when(F.lower(t).isin(TRACE_TOKENS), F.lit(None).cast("string"))
             .when(parse_decimal(inner).isNotNull(), F.lit(None).cast("string"))
             .otherwise(inner))
+
+
+def typed_cells(cells: Column, tags: Column) -> Column:
+    """Array of (col_idx, tag, raw, value, estimated) for each tagged position.
+
+    Written as a chain of array transforms so that the trimmed and unwrapped
+    texts are computed once per cell: as plain columns, the optimizer would
+    inline them into every place they are used (filters included)."""
+    step1 = F.transform(tags, lambda t: F.struct(
+        t["col_idx"].alias("col_idx"), t["tag"].alias("tag"),
+        F.get(cells, t["col_idx"]).alias("raw")))
+    step2 = F.transform(step1, lambda c: F.struct(
+        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
+        ustrip(c["raw"]).alias("t")))
+    step3 = F.transform(step2, lambda c: F.struct(
+        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
+        c["t"].alias("t"), F.coalesce(is_wrapped(c["t"]), F.lit(False)).alias("w")))
+    step4 = F.transform(step3, lambda c: F.struct(
+        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
+        c["t"].alias("t"), c["w"].alias("w"),
+        F.when(c["w"], ustrip(F.regexp_extract(c["t"], r"(?s)^\((.*)\)$", 1)))
+        .otherwise(c["t"]).alias("u")))
+    step5 = F.transform(step4, lambda c: F.struct(
+        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
+        c["w"].alias("w"),
+        F.when(c["t"].isNull() | c["t"].isin(NULL_TOKENS), F.lit(None).cast("double"))
+        .when(F.lower(c["t"]).isin(TRACE_TOKENS), F.lit(0.0))
+        .otherwise(parse_decimal(c["u"])).alias("value")))
+    return F.transform(step5, lambda c: F.struct(
+        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
+        c["value"].alias("value"), (c["value"].isNotNull() & c["w"]).alias("estimated")))

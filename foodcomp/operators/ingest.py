@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.functions import names
-from foodcomp.functions.cells import cell_estimated, cell_value, remark_text
+from foodcomp.functions.cells import remark_text, typed_cells
 from foodcomp.functions.text import (is_decimal, last_segment, ustrip, ustrip_or_null)
 from foodcomp.plans.joins import small
 
@@ -167,29 +167,30 @@ def _tag_lists(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("col_idx", "tag")).alias("tags")))
 
 
-def _tagged_cells(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def _typed_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Kept data rows joined to their workbook's tag list, with a ``typed`` array of
+    (col_idx, tag, raw, value, estimated) per tagged position."""
     rows = cleaned_rows(sheet_rows, layouts)
     joined = rows.join(_tag_lists(sheet_rows, layouts), "path")
-    cells = joined.select("path", "table_id", "priority", "row_idx", "food_number", "cells",
-                          F.explode("tags").alias("t"))
-    return cells.select("path", "table_id", "priority", "row_idx", "food_number",
-                        F.col("t.col_idx").alias("col_idx"), F.col("t.tag").alias("tag"),
-                        F.get("cells", F.col("t.col_idx")).alias("raw"))
+    return joined.select("path", "table_id", "priority", "row_idx", "food_number",
+                         typed_cells(F.col("cells"), F.col("tags")).alias("typed"))
 
 
 def normalize_cells(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every tagged cell of every kept data row, typed into value and estimated flag."""
-    cells = _tagged_cells(sheet_rows, layouts).withColumn("value", cell_value(F.col("raw")))
-    return cells.select("path", "row_idx", "col_idx", "raw", "value",
-                        cell_estimated(F.col("raw"), F.col("value")).alias("estimated"))
+    rows = _typed_rows(sheet_rows, layouts)
+    return rows.select("path", "row_idx", F.inline("typed")).select(
+        "path", "row_idx", "col_idx", "raw", "value", "estimated")
 
 
 def unpivot_nutrients(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Long facts before deduplication: one row per tagged cell with a number."""
-    cells = _tagged_cells(sheet_rows, layouts).withColumn("value", cell_value(F.col("raw")))
-    return cells.where(F.col("value").isNotNull()).select(
+    rows = _typed_rows(sheet_rows, layouts)
+    numeric = F.filter("typed", lambda c: c["value"].isNotNull())
+    return rows.select("path", "row_idx", "table_id", "priority", "food_number",
+                       F.inline(numeric)).select(
         "path", "row_idx", "col_idx", "table_id", "priority", "food_number", "tag", "value",
-        cell_estimated(F.col("raw"), F.col("value")).alias("estimated"))
+        "estimated")
 
 
 def union_source_tables(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -1,32 +1,26 @@
-"""Join helpers.
-
-Only fixed-size dictionary inputs (layout manifest, food groups, labels,
-suffixes, synonyms) are broadcast explicitly, and only after their row count
-has been checked against a bound; beyond the bound the plan falls back to a
-shuffle join. Derived dimensions are left to adaptive execution, which
-measures the real shuffle size at run time before choosing a broadcast.
+"""Join strategy.
+
+Broadcast joins are chosen by Spark's own size checks, never forced:
+
+* statically, a join side whose estimated size (from Parquet file sizes and
+  the plan) is below ``spark.sql.autoBroadcastJoinThreshold`` is broadcast —
+  this covers the fixed dictionaries (layout manifest, food groups, labels,
+  basis suffixes, synonyms);
+* at run time, adaptive execution measures each shuffle's real output and
+  turns a sort-merge join into a broadcast join when one side turned out
+  small (``spark.sql.adaptive.autoBroadcastJoinThreshold``), and splits
+  skewed partitions of large joins.
+
+Beyond those thresholds the plan stays a shuffle join, so no side that grows
+with the data is ever broadcast. :func:`small` only documents intent at the
+call sites of dictionary joins; it does not add a hint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_checked: dict[int, int] = {}
-
-# Dictionary tables above this many rows are not broadcast.
-DICTIONARY_MAX_ROWS = 100_000
-
 
-def small(df: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count of a plain Parquet scan is answered from file footers, and the
-    result is remembered per logical plan, so the check is cheap.
-    """
-    key = df.semanticHash()
-    n = _checked.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _checked[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+def small(df: DataFrame) -> DataFrame:
+    """Mark a dictionary-sized join side. Spark's size checks decide the strategy."""
+    return df
