@@ -8,9 +8,12 @@ input tables to the operators in :mod:`foodcomp.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foodcomp.operators import catalog, ingest, meals, metering, quality, search
+from foodcomp.plans import exports, publish
 from foodcomp.plans.snapshot import Snapshot
+from foodcomp.session import ensure_checkpoint_dir
 from foodcomp.sources.tables import Tables
 
 
@@ -345,3 +348,44 @@ def hybrid_search(spark: SparkSession, base: str) -> DataFrame:
 def unanswered_queries(spark: SparkSession, base: str) -> DataFrame:
     s = Snapshot(spark, base, materialize=True)
     return search.unanswered_queries(s.t.search_queries, _hybrid(s))
+
+
+# -- publishing and exports ---------------------------------------------------
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's output below the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}/{publish.new_run_id()}"
+
+
+def snapshot_publish(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish the snapshot and return its fact table as read back from storage."""
+    root = root or output_dir(spark, "snapshot")
+    s = Snapshot(spark, base)
+    run_id = publish.publish_snapshot(s, root)
+    return publish.read_snapshot(spark, root, run_id)["food_nutrients"].select(
+        "food_number", "tag", "table_id", "value", "estimated")
+
+
+def jsonl_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "jsonl")
+    exports.export_jsonl(Snapshot(spark, base), out)
+    return exports.read_foods_jsonl(spark, out)
+
+
+def dictionary_json_io(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write each main workbook's merged header as a column dictionary document,
+    plus definitions and source metadata arrays, and read the dictionaries back."""
+    out = out or output_dir(spark, "dictionaries")
+    s = Snapshot(spark, base)
+    headers = ingest.header_merge(s.sheet_rows, s.layouts)
+    exports.write_dictionaries(headers, f"{out}/columns")
+    exports.write_json_array(s.definitions, f"{out}/nutrient_defs")
+    exports.write_json_array(s.layouts.withColumn("key_cols", F.to_json("key_cols")),
+                             f"{out}/sources")
+    return exports.read_dictionaries(spark, f"{out}/columns")
+
+
+def nested_document_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "documents")
+    exports.export_nested_documents(Snapshot(spark, base), out)
+    return spark.read.json(out)
