@@ -115,3 +115,31 @@ def export_nested_documents(snap: Snapshot, out: str) -> DataFrame:
     docs = nested_documents(snap)
     docs.write.mode("errorifexists").json(out)
     return docs
+
+
+def convert_main_table(snap: Snapshot, out: str) -> DataFrame:
+    """The older single-table conversion of main-table workbooks to JSON: every
+    keyed row as a food record with left-to-right name parts and remarks, its
+    facts, the main tags labelled from the base-component dictionary in column
+    order, and a per-workbook summary. Returns the food records."""
+    rows = ingest.cleaned_rows(snap.sheet_rows, snap.layouts).where(F.col("table_id") == "main")
+    parts = names.path_parts(F.col("food_name"))
+    foods = rows.select(
+        "path", "row_idx", "food_number", "index_number", "food_name", "group_code",
+        parts["subgroup"].alias("subgroup"), parts["category"].alias("category"),
+        parts["item"].alias("item"),
+        remark_text(F.get("cells", F.col("remarks_col"))).alias("remarks"))
+    write_jsonl(foods.drop("path", "row_idx"), f"{out}/foods")
+    facts = ingest.unpivot_nutrients(snap.sheet_rows, snap.layouts).where(F.col("table_id") == "main")
+    write_jsonl(facts.select("food_number", "tag", "value", "estimated"), f"{out}/nutrients")
+    tags = ingest.header_tag_map(snap.sheet_rows, snap.layouts).where(F.col("table_id") == "main")
+    first = tags.groupBy("tag").agg(F.min("col_idx").alias("col_idx"))
+    labels = snap.labels.where(F.col("family") == "main").dropDuplicates(["tag"]).select(
+        "tag", "label_jp", "label_en", "unit")
+    defs = first.join(labels, "tag", "left").select(
+        "tag", F.coalesce("label_jp", "tag").alias("label_jp"), F.coalesce("label_en", "tag").alias("label_en"),
+        F.coalesce("unit", F.lit("")).alias("unit"), F.col("col_idx").alias("excel_col"))
+    write_json_array(defs, f"{out}/nutrient_defs")
+    summary = ingest.conversion_summary(snap.sheet_rows, snap.layouts).where(F.col("table_id") == "main")
+    write_json_array(summary, f"{out}/summary")
+    return foods

@@ -389,3 +389,9 @@ def nested_document_export(spark: SparkSession, base: str, out: str | None = Non
     out = out or output_dir(spark, "documents")
     exports.export_nested_documents(Snapshot(spark, base), out)
     return spark.read.json(out)
+
+
+def main_table_convert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    out = out or output_dir(spark, "main_table")
+    exports.convert_main_table(Snapshot(spark, base), out)
+    return spark.read.json(f"{out}/foods")
