@@ -75,15 +75,23 @@ def key_table(api_keys: DataFrame) -> DataFrame:
     return api_keys.select("api_key", "plan", plan_limit("plan").alias("limit"))
 
 
-def quota_decisions(log: DataFrame, api_keys: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Decision per logged request: admitted, rejected, invalid or anonymous."""
-    bucket = F.floor(F.unix_micros("ts") / (bucket_seconds * MICROS))
-    keyed = log.where(F.col("api_key").isNotNull()).withColumn("bucket", bucket)
+def admit_in_order(keyed: DataFrame, api_keys: DataFrame, order_ts: str = "ts",
+                   admitted_before: DataFrame | None = None, bucket_seconds: int = 60) -> DataFrame:
+    """Decide keyed requests (columns request_id, api_key, day and ``order_ts``):
+    within each (api_key, day), in (``order_ts``, request_id) order, the first
+    ``limit - admitted_before`` are admitted, the rest rejected; unknown keys are
+    invalid. ``admitted_before`` (api_key, day, admitted) carries counts from
+    earlier input, as a stream's state does."""
+    bucket = F.floor(F.unix_micros(order_ts) / (bucket_seconds * MICROS))
+    keyed = keyed.withColumn("bucket", bucket)
     counts = keyed.groupBy("api_key", "day", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("api_key", "day").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     counts = counts.join(key_table(api_keys), "api_key", "left").withColumn(
         "offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    if admitted_before is not None:
+        counts = counts.join(admitted_before.select("api_key", "day", "admitted"), ["api_key", "day"],
+                             "left").withColumn("offset", F.col("offset") + F.coalesce("admitted", F.lit(0)))
     j = keyed.join(counts, ["api_key", "day", "bucket"])
     known = F.col("plan").isNotNull()
     settled = (j.where(~known | (F.col("offset") + F.col("n") <= F.col("limit"))
@@ -93,17 +101,22 @@ def quota_decisions(log: DataFrame, api_keys: DataFrame, bucket_seconds: int = 6
                            .otherwise("rejected")))
     straddling = j.where(known & (F.col("offset") < F.col("limit"))
                          & (F.col("offset") + F.col("n") > F.col("limit")))
-    within = Window.partitionBy("api_key", "day", "bucket").orderBy("ts", "request_id")
+    within = Window.partitionBy("api_key", "day", "bucket").orderBy(order_ts, "request_id")
     ranked = straddling.withColumn(
         "decision", F.when(F.col("offset") + F.row_number().over(within) <= F.col("limit"), "admitted")
         .otherwise("rejected"))
     cols = ["request_id", "api_key", "day", "plan", "decision"]
+    out = settled.select(*cols).unionByName(ranked.select(*cols))
+    return out.withColumn("plan", F.when(F.col("decision") != "invalid", F.col("plan")))
+
+
+def quota_decisions(log: DataFrame, api_keys: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Decision per logged request: admitted, rejected, invalid or anonymous."""
+    keyed = log.where(F.col("api_key").isNotNull()).select("request_id", "api_key", "day", "ts")
     anonymous = log.where(F.col("api_key").isNull()).select(
         "request_id", "api_key", "day", F.lit(None).cast("string").alias("plan"),
         F.lit("anonymous").alias("decision"))
-    keyed_out = settled.select(*cols).unionByName(ranked.select(*cols))
-    keyed_out = keyed_out.withColumn("plan", F.when(F.col("decision") != "invalid", F.col("plan")))
-    return keyed_out.unionByName(anonymous)
+    return admit_in_order(keyed, api_keys, "ts", bucket_seconds=bucket_seconds).unionByName(anonymous)
 
 
 def quota_usage(log_of_day: DataFrame, api_keys: DataFrame) -> DataFrame:

@@ -34,13 +34,18 @@ def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
 
 
 def commit_batch(spark: SparkSession, sink: str, batch_id: int,
-                 outputs: dict[str, DataFrame]) -> None:
-    """Write every output of one micro-batch, then commit them together."""
+                 outputs: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
+    """Write every output of one micro-batch, then commit them together.
+    ``partition_by`` names partition columns per output (for pruning on read)."""
     if is_committed(spark, sink, batch_id):
         return
     attempt = uuid.uuid4().hex
     for name, df in outputs.items():
-        df.write.mode("append").parquet(f"{sink}/{name}/attempt={attempt}")
+        writer = df.write.mode("append")
+        cols = (partition_by or {}).get(name)
+        if cols:
+            writer = writer.partitionBy(*cols)
+        writer.parquet(f"{sink}/{name}/attempt={attempt}")
     log = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
     log.write.mode("append").parquet(f"{sink}/{COMMITS}")
 
