@@ -145,3 +145,25 @@ def quality_summary(issues: DataFrame) -> DataFrame:
                    F.count_if(F.col("severity") == "INFO").alias("infos"),
                    F.count("*").alias("total"))
     return s.withColumn("passed", F.col("errors") == 0)
+
+
+def reconcile_with_source(clean_rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Cross-check every main-table source row against the published foods:
+    ``missing`` (no such food), ``name_mismatch`` (different or null name),
+    ``bad_base_name`` (base name empty or not inside the name) or ``pass``."""
+    src = clean_rows.where(F.col("table_id") == "main").select(
+        "path", "row_idx", "food_number", F.col("food_name").alias("source_name"))
+    m = master.select("food_number", F.col("food_name").alias("_name"), F.col("base_name").alias("_base"),
+                      F.lit(True).alias("_found"))
+    j = src.join(m, "food_number", "left")
+    same_name = F.coalesce(F.col("_name") == F.col("source_name"), F.lit(False))
+    base_ok = (F.col("_base").isNotNull() & (F.col("_base") != "")
+               & F.coalesce(F.instr(F.col("_name"), F.col("_base")) > 0, F.lit(False)))
+    status = (F.when(F.col("_found").isNull(), "missing").when(~same_name, "name_mismatch")
+              .when(~base_ok, "bad_base_name").otherwise("pass"))
+    return j.select("path", "row_idx", "food_number", "source_name", status.alias("status"))
+
+
+def reconcile_counts(reconciled: DataFrame) -> DataFrame:
+    """Rows per reconciliation status."""
+    return reconciled.groupBy("status").agg(F.count("*").alias("rows"))

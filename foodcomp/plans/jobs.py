@@ -395,3 +395,8 @@ def main_table_convert(spark: SparkSession, base: str, out: str | None = None) -
     out = out or output_dir(spark, "main_table")
     exports.convert_main_table(Snapshot(spark, base), out)
     return spark.read.json(f"{out}/foods")
+
+
+def reconcile_with_source(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base)
+    return quality.reconcile_with_source(ingest.clean_food_rows(s.sheet_rows, s.layouts), s.master)
