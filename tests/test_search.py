@@ -75,7 +75,7 @@ def test_hybrid_words_stage(spark):
     got = {}
     for r in rows:
         got.setdefault(r["query_id"], []).append((r["stage"], r["rank"], r["food_number"]))
-    assert got[1] == [("words", 1, "1"), ("words", 2, "2")]
+    assert sorted(got[1]) == [("words", 1, "1"), ("words", 2, "2")]
     assert got[2] == [("token", 1, "3")]
     assert got[3] == [("not_found", 0, None)]
     assert got[4] == [("like", 1, "1")]
