@@ -11,7 +11,7 @@ A cell becomes a number and an "estimated" flag, or no value:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foodcomp.functions.text import col, parse_decimal, ustrip
@@ -32,20 +32,6 @@ def unwrap(t: Column) -> Column:
     return F.when(is_wrapped(t), ustrip(F.regexp_extract(t, r"(?s)^\((.*)\)$", 1))).otherwise(t)
 
 
-def cell_value(raw: Column | str) -> Column:
-    """DOUBLE value of a raw cell, or null."""
-    t = ustrip(col(raw))
-    return (F.when(t.isNull() | t.isin(NULL_TOKENS), F.lit(None).cast("double"))
-            .when(F.lower(t).isin(TRACE_TOKENS), F.lit(0.0))
-            .otherwise(parse_decimal(unwrap(t))))
-
-
-def cell_estimated(raw: Column | str, value: Column | str) -> Column:
-    """True exactly when the cell has a value and its trimmed text is wrapped in '(…)'."""
-    t = ustrip(col(raw))
-    return col(value).isNotNull() & F.coalesce(is_wrapped(t), F.lit(False))
-
-
 def remark_text(raw: Column | str) -> Column:
     """A remarks cell kept as text: markers, traces and numbers give null;
     ASCII parentheses around it are removed."""
@@ -57,32 +43,23 @@ def remark_text(raw: Column | str) -> Column:
             .otherwise(inner))
 
 
-def typed_cells(cells: Column, tags: Column) -> Column:
-    """Array of (col_idx, tag, raw, value, estimated) for each tagged position.
-
-    Written as a chain of array transforms so that the trimmed and unwrapped
-    texts are computed once per cell: as plain columns, the optimizer would
-    inline them into every place they are used (filters included)."""
-    step1 = F.transform(tags, lambda t: F.struct(
-        t["col_idx"].alias("col_idx"), t["tag"].alias("tag"),
-        F.get(cells, t["col_idx"]).alias("raw")))
-    step2 = F.transform(step1, lambda c: F.struct(
-        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
-        ustrip(c["raw"]).alias("t")))
-    step3 = F.transform(step2, lambda c: F.struct(
-        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
-        c["t"].alias("t"), F.coalesce(is_wrapped(c["t"]), F.lit(False)).alias("w")))
-    step4 = F.transform(step3, lambda c: F.struct(
-        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
-        c["t"].alias("t"), c["w"].alias("w"),
-        F.when(c["w"], ustrip(F.regexp_extract(c["t"], r"(?s)^\((.*)\)$", 1)))
-        .otherwise(c["t"]).alias("u")))
-    step5 = F.transform(step4, lambda c: F.struct(
-        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
-        c["w"].alias("w"),
-        F.when(c["t"].isNull() | c["t"].isin(NULL_TOKENS), F.lit(None).cast("double"))
-        .when(F.lower(c["t"]).isin(TRACE_TOKENS), F.lit(0.0))
-        .otherwise(parse_decimal(c["u"])).alias("value")))
-    return F.transform(step5, lambda c: F.struct(
-        c["col_idx"].alias("col_idx"), c["tag"].alias("tag"), c["raw"].alias("raw"),
-        c["value"].alias("value"), (c["value"].isNotNull() & c["w"]).alias("estimated")))
+def _once(*cols: Column) -> Column:
+    """Compute columns once per row: the single-element ``inline`` is a
+    generator, whose outputs the optimizer cannot inline into later
+    expressions (a plain projection would be collapsed, repeating the work
+    in every place the column is used, filters included)."""
+    return F.inline(F.array(F.struct(*cols)))
+
+
+def type_cells(df: DataFrame, raw: str = "raw") -> DataFrame:
+    """Add ``value`` (DOUBLE or null) and ``estimated`` for the cell text in ``raw``."""
+    keep = df.columns
+    t = df.select(*keep, _once(ustrip(F.col(raw)).alias("_t")))
+    w = t.select(*keep, "_t", _once(
+        F.coalesce(is_wrapped(F.col("_t")), F.lit(False)).alias("_w"),
+        unwrap(F.col("_t")).alias("_u")))
+    value = (F.when(F.col("_t").isNull() | F.col("_t").isin(NULL_TOKENS), F.lit(None).cast("double"))
+             .when(F.lower(F.col("_t")).isin(TRACE_TOKENS), F.lit(0.0))
+             .otherwise(parse_decimal(F.col("_u"))))
+    v = w.select(*keep, "_w", _once(value.alias("value")))
+    return v.select(*keep, "value", (F.col("value").isNotNull() & F.col("_w")).alias("estimated"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.functions import names
-from foodcomp.functions.cells import remark_text, typed_cells
+from foodcomp.functions.cells import remark_text, type_cells
 from foodcomp.functions.text import (is_decimal, last_segment, ustrip, ustrip_or_null)
 from foodcomp.plans.joins import small
 
@@ -167,28 +167,26 @@ def _tag_lists(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("col_idx", "tag")).alias("tags")))
 
 
-def _typed_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Kept data rows joined to their workbook's tag list, with a ``typed`` array of
-    (col_idx, tag, raw, value, estimated) per tagged position."""
+def _typed_cells(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per tagged position of every kept data row, typed."""
     rows = cleaned_rows(sheet_rows, layouts)
     joined = rows.join(_tag_lists(sheet_rows, layouts), "path")
-    return joined.select("path", "table_id", "priority", "row_idx", "food_number",
-                         typed_cells(F.col("cells"), F.col("tags")).alias("typed"))
+    cells = joined.select("path", "table_id", "priority", "row_idx", "food_number", "cells",
+                          F.inline("tags"))
+    cells = cells.select("path", "table_id", "priority", "row_idx", "food_number", "col_idx", "tag",
+                         F.get("cells", F.col("col_idx")).alias("raw"))
+    return type_cells(cells)
 
 
 def normalize_cells(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every tagged cell of every kept data row, typed into value and estimated flag."""
-    rows = _typed_rows(sheet_rows, layouts)
-    return rows.select("path", "row_idx", F.inline("typed")).select(
+    return _typed_cells(sheet_rows, layouts).select(
         "path", "row_idx", "col_idx", "raw", "value", "estimated")
 
 
 def unpivot_nutrients(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Long facts before deduplication: one row per tagged cell with a number."""
-    rows = _typed_rows(sheet_rows, layouts)
-    numeric = F.filter("typed", lambda c: c["value"].isNotNull())
-    return rows.select("path", "row_idx", "table_id", "priority", "food_number",
-                       F.inline(numeric)).select(
+    return _typed_cells(sheet_rows, layouts).where(F.col("value").isNotNull()).select(
         "path", "row_idx", "col_idx", "table_id", "priority", "food_number", "tag", "value",
         "estimated")
 

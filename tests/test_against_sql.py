@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from foodcomp.operators import ingest_sql, meals_sql, metering_sql
+from foodcomp.operators import ingest_sql, meals_sql, metering_sql, quality_sql
 from foodcomp.plans import jobs
 from tests.conftest import assert_same_rows, duck
 
@@ -32,6 +32,18 @@ CASES = [
     ("endpoint_daily_usage", metering_sql.ENDPOINT_DAILY_USAGE_SQL),
     ("late_request_summary", metering_sql.LATE_REQUEST_SUMMARY_SQL),
     ("key_activity_audit", metering_sql.KEY_ACTIVITY_AUDIT_SQL),
+    ("check_negative_values", quality_sql.CHECK_NEGATIVE_VALUES_SQL),
+    ("check_mass_balance", quality_sql.CHECK_MASS_BALANCE_SQL),
+    ("check_energy_consistency", quality_sql.CHECK_ENERGY_CONSISTENCY_SQL),
+    ("check_zero_energy", quality_sql.CHECK_ZERO_ENERGY_SQL),
+    ("check_estimated_share", quality_sql.CHECK_ESTIMATED_SHARE_SQL),
+    ("check_outliers", quality_sql.CHECK_OUTLIERS_SQL),
+    ("list_nutrient_defs", quality_sql.LIST_NUTRIENT_DEFS_SQL),
+    ("group_nutrient_means", quality_sql.GROUP_NUTRIENT_MEANS_SQL),
+    ("rank_all_nutrients", quality_sql.RANK_ALL_NUTRIENTS_SQL),
+    ("nutrient_ranking", quality_sql.NUTRIENT_RANKING_SQL),
+    ("reconcile_with_source", quality_sql.RECONCILE_WITH_SOURCE_SQL),
+    ("dataset_stats", quality_sql.DATASET_STATS_SQL),
 ]
 
 

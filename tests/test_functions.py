@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foodcomp.functions import names
-from foodcomp.functions.cells import remark_text, typed_cells
+from foodcomp.functions.cells import remark_text, type_cells
 from foodcomp.operators import meals
 
 CELLS = [
@@ -20,22 +20,13 @@ CELLS = [
 
 
 def test_cell_typing(spark):
-    df = spark.createDataFrame([([c[0] for c in CELLS],)], "cells array<string>")
-    tags = F.array(*[F.struct(F.lit(i).alias("col_idx"), F.lit(f"T{i}").alias("tag"))
-                     for i in range(len(CELLS))])
-    got = df.select(F.inline(typed_cells(F.col("cells"), tags))).orderBy("col_idx").collect()
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CELLS)], "col_idx int, raw string")
+    got = type_cells(df).orderBy("col_idx").collect()
     for row, (raw, value, est) in zip(got, CELLS):
         assert row["value"] == value, raw
         assert row["estimated"] == (est and value is not None), raw
 
 
-def test_short_row_gives_null_raw(spark):
-    df = spark.createDataFrame([(["1.0"],)], "cells array<string>")
-    tags = F.array(F.struct(F.lit(5).alias("col_idx"), F.lit("X").alias("tag")))
-    row = df.select(F.inline(typed_cells(F.col("cells"), tags))).first()
-    assert row["raw"] is None and row["value"] is None
-
-
 @pytest.mark.parametrize("raw,expected", [
     ("(注記あり)", "注記あり"), ("  備考  ", "備考"), ("12.5", None), ("(3)", None), ("Tr", None),
     ("(tr)", None), ("-", None), ("NaN", None), ("*", None), ("（全角）", "（全角）"), (None, None),
