@@ -59,7 +59,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.7g}")
+        return float(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -82,12 +82,36 @@ def rows_of_duck(con, sql, columns):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in res.fetchall())
 
 
+def _key(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _floats(row):
+    return [v for v in row if isinstance(v, float)]
+
+
+def _close(a, b):
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(_floats(a), _floats(b)))
+
+
 def assert_same_rows(spark_df, con, sql, columns=None):
+    """Same multiset of rows; doubles compare with a relative tolerance of 1e-9."""
     columns = columns or spark_df.columns
     a = rows_of_spark(spark_df, columns)
     b = rows_of_duck(con, sql, columns)
     only_a = a - b
     only_b = b - a
-    assert not only_a and not only_b, (
-        f"spark-only {sum(only_a.values())} e.g. {list(only_a)[:3]}; "
-        f"duckdb-only {sum(only_b.values())} e.g. {list(only_b)[:3]}")
+    groups: dict = {}
+    for row, n in only_a.items():
+        groups.setdefault(_key(row), [[], []])[0].extend([row] * n)
+    for row, n in only_b.items():
+        groups.setdefault(_key(row), [[], []])[1].extend([row] * n)
+    bad_a, bad_b = [], []
+    for left, right in groups.values():
+        left.sort(key=_floats)
+        right.sort(key=_floats)
+        if len(left) != len(right) or not all(_close(x, y) for x, y in zip(left, right)):
+            bad_a += left
+            bad_b += right
+    assert not bad_a and not bad_b, (
+        f"spark-only {len(bad_a)} e.g. {bad_a[:3]}; duckdb-only {len(bad_b)} e.g. {bad_b[:3]}")
