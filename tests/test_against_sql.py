@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from foodcomp.operators import ingest_sql, meals_sql, metering_sql, quality_sql
+from foodcomp.operators import ingest_sql, meals_sql, metering_sql, quality_sql, search_sql
 from foodcomp.plans import jobs
 from tests.conftest import assert_same_rows, duck
 
@@ -44,6 +44,7 @@ CASES = [
     ("nutrient_ranking", quality_sql.NUTRIENT_RANKING_SQL),
     ("reconcile_with_source", quality_sql.RECONCILE_WITH_SOURCE_SQL),
     ("dataset_stats", quality_sql.DATASET_STATS_SQL),
+    ("keyword_search", search_sql.KEYWORD_SEARCH_SQL),
 ]
 
 
