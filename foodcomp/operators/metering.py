@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.functions.text import ustrip
+from foodcomp.plans.ordering import with_global_row_number
 from foodcomp.sources.tables import utc
 
 # Daily request limits per plan; any other plan text gets DEFAULT_LIMIT.
@@ -127,9 +128,12 @@ def quota_usage(log_of_day: DataFrame, api_keys: DataFrame) -> DataFrame:
     used = log_of_day.where(F.col("api_key").isNotNull()).groupBy("api_key").agg(
         F.count("*").alias("requests"))
     k = api_keys.withColumn("limit", plan_limit("plan")).join(used, "api_key", "left")
-    order = Window.orderBy(F.col("created_at").desc(), F.col("api_key").asc())
+    # Newest key first: number by (-created_at, api_key) over key ranges, not
+    # in one task (the key table grows with the customer base).
+    k = k.withColumn("_newest_first", -F.unix_micros(utc("created_at")))
+    k = with_global_row_number(k, ["_newest_first", "api_key"], name="position")
     return k.select(
-        F.row_number().over(order).cast("long").alias("position"),
+        "position",
         F.concat(F.lit("..."), F.right(F.col("api_key"), F.lit(4))).alias("key_hint"),
         "plan", "limit",
         F.least(F.coalesce("requests", F.lit(0)), F.col("limit")).cast("long").alias("requests_on_day"),

@@ -72,3 +72,11 @@ SELECT coalesce(k.api_key, u.api_key) AS api_key, k.api_key IS NOT NULL AS known
        CASE WHEN k.api_key IS NOT NULL
             THEN k.plan NOT IN ('free', 'developer', 'pro', 'admin') END AS nonstandard_plan
 FROM api_keys k FULL OUTER JOIN used u ON k.api_key = u.api_key"""
+
+QUOTA_USAGE_SQL = LOG_CTES + """,
+used AS (SELECT api_key, count(*) AS n FROM decided
+         WHERE day = DATE '2026-11-15' AND decision = 'admitted' GROUP BY api_key)
+SELECT row_number() OVER (ORDER BY a.created_at DESC, a.api_key) AS position,
+       '...' || right(a.api_key, 4) AS key_hint, a.plan, k.lim AS "limit",
+       coalesce(u.n, 0) AS requests_on_day, a.label, a.email, a.created_at
+FROM api_keys a JOIN keys k ON a.api_key = k.api_key LEFT JOIN used u ON a.api_key = u.api_key"""

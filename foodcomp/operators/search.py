@@ -141,8 +141,11 @@ def _universal_top(texts: DataFrame, lengths: DataFrame) -> DataFrame:
     per_len = Window.partitionBy("maxlen").orderBy("food_number")
     bounded = (lengths.withColumn("_r", F.row_number().over(per_len))
                .where(F.col("_r") <= MAX_LIMIT).drop("_r"))
-    k = texts.select("query", "k")
-    return k.join(bounded, F.col("maxlen") >= F.col("k")).select("query", "food_number")
+    # Both sides are bounded: the distinct k values (by the longest pattern) and
+    # MAX_LIMIT foods per distinct length; the answers join back on k.
+    ks = texts.select("k").distinct()
+    per_k = ks.join(bounded, F.col("maxlen") >= F.col("k")).select("k", "food_number")
+    return texts.select("query", "k").join(per_k, "k").select("query", "food_number")
 
 
 def _like_matches(texts: DataFrame, docs: DataFrame, fields: list[str]) -> DataFrame:

@@ -45,6 +45,7 @@ CASES = [
     ("reconcile_with_source", quality_sql.RECONCILE_WITH_SOURCE_SQL),
     ("dataset_stats", quality_sql.DATASET_STATS_SQL),
     ("keyword_search", search_sql.KEYWORD_SEARCH_SQL),
+    ("quota_usage", metering_sql.QUOTA_USAGE_SQL),
 ]
 
 
