@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from foodcomp.operators import ingest_sql, meals_sql, metering_sql, quality_sql, search_sql
+from foodcomp.operators import ingest_sql, meals_sql, metering_sql, names_sql, quality_sql, search_sql
 from foodcomp.plans import jobs
 from tests.conftest import assert_same_rows, duck
 
@@ -46,6 +46,14 @@ CASES = [
     ("dataset_stats", quality_sql.DATASET_STATS_SQL),
     ("keyword_search", search_sql.KEYWORD_SEARCH_SQL),
     ("quota_usage", metering_sql.QUOTA_USAGE_SQL),
+    ("name_hierarchy", names_sql.NAME_HIERARCHY_SQL),
+    ("name_path", names_sql.NAME_PATH_SQL),
+    ("name_facets", names_sql.NAME_FACETS_SQL),
+    ("extract_remarks", names_sql.EXTRACT_REMARKS_SQL),
+    ("header_unit_map", names_sql.HEADER_UNIT_MAP_SQL),
+    ("attach_group_names", names_sql.ATTACH_GROUP_NAMES_SQL),
+    ("conversion_summary", names_sql.CONVERSION_SUMMARY_SQL),
+    ("ingest_rejects", names_sql.INGEST_REJECTS_SQL),
 ]
 
 
