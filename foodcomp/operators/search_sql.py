@@ -1,8 +1,11 @@
-"""DuckDB formulation of keyword search over the input tables registered as
+"""DuckDB formulations of alias building and of keyword and alias search over the input tables registered as
 views; used to test the n-gram candidate plan against a direct LIKE join."""
 
+from foodcomp.functions.text import WHITESPACE_CHARS, WS
 from foodcomp.operators.ingest_sql import CORE_CTES
 
+_WS_LIT = "'" + WHITESPACE_CHARS + "'"
+
 _UP = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LO = "abcdefghijklmnopqrstuvwxyz"
 
@@ -24,3 +27,73 @@ ranked AS (
 SELECT query_id, rank, food_number, food_name,
        (count(*) OVER (PARTITION BY query_id))::INT AS total
 FROM ranked"""
+
+ALIAS_CTES = CORE_CTES + f""",
+fa AS (
+  SELECT food_number, food_name, group_name, regexp_extract(food_name, '＜(.+?)＞', 1) AS category,
+         CASE WHEN regexp_extract(food_name, '＜.+?＞', 0) <> ''
+              THEN replace(food_name, regexp_extract(food_name, '＜.+?＞', 0), '') ELSE food_name END AS n1
+  FROM master),
+fb AS (SELECT *, CASE WHEN regexp_extract(n1, '（.+?）', 0) <> ''
+                      THEN replace(n1, regexp_extract(n1, '（.+?）', 0), '') ELSE n1 END AS n2 FROM fa),
+fc AS (SELECT *, CASE WHEN regexp_extract(n2, '［.+?］', 0) <> ''
+                      THEN replace(n2, regexp_extract(n2, '［.+?］', 0), '') ELSE n2 END AS n3 FROM fb),
+variants AS (
+  SELECT DISTINCT food_number, alias, kind FROM (
+    SELECT food_number, trim(regexp_replace(regexp_replace(food_name, '[＜＞（）［］]', '', 'g'),
+                                            '{WS}+', ' ', 'g'), {_WS_LIT}) AS alias, 'clean' AS kind FROM fc
+    UNION ALL SELECT food_number, trim(regexp_replace(n3, '{WS}+', ' ', 'g'), {_WS_LIT}), 'base' FROM fc
+    UNION ALL SELECT food_number, regexp_replace(replace(replace(food_name, '　', ''), ' ', ''),
+                                                 '[＜＞（）［］]', '', 'g'), 'no_space' FROM fc
+    UNION ALL SELECT food_number, group_name, 'group' FROM fc
+    UNION ALL SELECT food_number, replace(category, '類', ''), 'category' FROM fc
+  ) WHERE alias IS NOT NULL AND alias <> ''
+),
+terms AS (
+  SELECT DISTINCT m.food_number, t.term, contains(lower(m.food_name), t.term) AS in_lower
+  FROM master m JOIN (SELECT DISTINCT term FROM synonyms WHERE term <> '') t
+    ON contains(m.food_name, t.term) OR contains(lower(m.food_name), t.term)
+),
+syn_aliases AS (
+  SELECT DISTINCT t.food_number, t.term, s.synonym
+  FROM terms t JOIN (SELECT DISTINCT * FROM synonyms) s ON t.term = s.term
+),
+compounds AS (
+  SELECT DISTINCT food_number, alias FROM (
+    SELECT a.food_number, sa.synonym || sb.synonym AS alias, sb.synonym || sa.synonym AS alias2
+    FROM terms a JOIN terms b ON a.food_number = b.food_number AND a.term <> b.term AND b.in_lower
+    JOIN (SELECT DISTINCT * FROM synonyms) sa ON sa.term = a.term
+    JOIN (SELECT DISTINCT * FROM synonyms) sb ON sb.term = b.term
+  ) UNPIVOT (alias FOR which IN (alias, alias2))
+),
+aliases AS (
+  SELECT DISTINCT food_number, alias FROM (
+    SELECT food_number, alias FROM variants
+    UNION ALL SELECT food_number, synonym FROM syn_aliases
+    UNION ALL SELECT food_number, alias FROM compounds
+  ) WHERE length(alias) > 1
+)
+"""
+
+NAME_VARIANTS_SQL = ALIAS_CTES + "SELECT * FROM variants"
+
+SYNONYM_ALIASES_SQL = ALIAS_CTES + "SELECT * FROM syn_aliases"
+
+COMPOUND_ALIASES_SQL = ALIAS_CTES + "SELECT * FROM compounds"
+
+BUILD_ALIASES_SQL = ALIAS_CTES + "SELECT * FROM aliases"
+
+ALIAS_STATS_SQL = ALIAS_CTES + """
+SELECT (SELECT count(*) FROM aliases) AS aliases, count(*) AS foods,
+       CASE WHEN count(*) > 0 THEN (SELECT count(*) FROM aliases) / count(*) END AS mean_per_food
+FROM master"""
+
+ALIAS_SEARCH_SQL = ALIAS_CTES + f""",
+hits AS (
+  SELECT DISTINCT q.query_id, a.food_number
+  FROM search_queries q JOIN aliases a
+    ON translate(a.alias, '{_UP}', '{_LO}') LIKE '%' || translate(q.query, '{_UP}', '{_LO}') || '%'
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY food_number))::INT AS rank,
+       food_number
+FROM hits QUALIFY rank <= 5"""

@@ -54,6 +54,12 @@ CASES = [
     ("attach_group_names", names_sql.ATTACH_GROUP_NAMES_SQL),
     ("conversion_summary", names_sql.CONVERSION_SUMMARY_SQL),
     ("ingest_rejects", names_sql.INGEST_REJECTS_SQL),
+    ("name_variants", search_sql.NAME_VARIANTS_SQL),
+    ("synonym_aliases", search_sql.SYNONYM_ALIASES_SQL),
+    ("compound_aliases", search_sql.COMPOUND_ALIASES_SQL),
+    ("build_aliases", search_sql.BUILD_ALIASES_SQL),
+    ("alias_stats", search_sql.ALIAS_STATS_SQL),
+    ("alias_search", search_sql.ALIAS_SEARCH_SQL),
 ]
 
 
