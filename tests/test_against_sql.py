@@ -60,6 +60,11 @@ CASES = [
     ("build_aliases", search_sql.BUILD_ALIASES_SQL),
     ("alias_stats", search_sql.ALIAS_STATS_SQL),
     ("alias_search", search_sql.ALIAS_SEARCH_SQL),
+    ("search_tokens", search_sql.SEARCH_TOKENS_SQL),
+    ("token_search", search_sql.TOKEN_SEARCH_SQL),
+    ("fallback_search", search_sql.FALLBACK_SEARCH_SQL),
+    ("hybrid_search", search_sql.HYBRID_SEARCH_SQL),
+    ("unanswered_queries", search_sql.UNANSWERED_QUERIES_SQL),
 ]
 
 
