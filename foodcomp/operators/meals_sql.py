@@ -63,3 +63,13 @@ FROM meal_status"""
 MEAL_TOTALS_SQL = MEAL_CTES + """
 SELECT t.meal_id, t.table_id, t.tag, d.label_jp, d.unit, t.total_x100::DOUBLE / 100 AS value
 FROM totals t JOIN defs d ON t.tag = d.tag"""
+
+# Headline nutrients of the meal panel, in display order.
+_PANEL = ["ENERC_KCAL", "PROT-", "FAT-", "CHOCDF-", "FIB-", "WATER", "NA", "K", "CA", "FE", "VITC",
+          "THIA", "RIBF"]
+
+MEAL_KEY_PANEL_SQL = MEAL_CTES + f""",
+panel AS (SELECT unnest({_PANEL!r}) AS tag, unnest(range(1, {len(_PANEL) + 1})) AS position)
+SELECT t.meal_id, p.position::INT AS position, t.tag, d.label_jp, d.unit,
+       round(round(t.total_x100 / 100, 2), 1)::DOUBLE AS value
+FROM totals t JOIN panel p ON t.tag = p.tag JOIN defs d ON t.tag = d.tag"""

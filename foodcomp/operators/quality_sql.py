@@ -106,3 +106,69 @@ SELECT (SELECT count(*) FROM master) AS foods, (SELECT count(*) FROM defs) AS nu
                                          / count(*)::DECIMAL(20, 0), 1)::DOUBLE END AS estimated_pct,
        (SELECT list(table_id ORDER BY priority) FROM sheet_layouts) AS tables
 FROM facts"""
+
+_ISSUES = MATRIX_CTES + """,
+est AS (SELECT table_id, round((100 * count(*) FILTER (WHERE estimated))::DECIMAL(20, 0)
+                               / count(*)::DECIMAL(20, 0), 1)::DOUBLE AS pct
+        FROM facts GROUP BY table_id),
+st AS (SELECT tag, avg(value) + 5 * stddev_pop(value) AS threshold FROM facts
+       WHERE table_id = 'main' AND tag IN ('ENERC_KCAL', 'PROT-', 'FAT-', 'WATER')
+       GROUP BY tag HAVING stddev_pop(value) > 0),
+issues AS (
+  SELECT 'negative_value' AS check_name, 'ERROR' AS severity, f.food_number, m.food_name,
+         f.table_id, f.tag, f.value AS observed, NULL::DOUBLE AS expected
+  FROM facts f JOIN defs d ON f.tag = d.tag JOIN master m ON m.food_number = f.food_number
+  WHERE f.value < 0
+  UNION ALL
+  SELECT 'mass_balance',
+         CASE WHEN abs(water + prot + fat + chocdf + ash - 100) > 10 THEN 'ERROR' ELSE 'WARNING' END,
+         food_number, food_name, 'main', NULL, water + prot + fat + chocdf + ash, 100.0
+  FROM mw WHERE abs(water + prot + fat + chocdf + ash - 100) > 5
+  UNION ALL
+  SELECT 'energy_consistency',
+         CASE WHEN abs(kcal - c) / c > 0.5 THEN 'ERROR' ELSE 'WARNING' END,
+         food_number, food_name, 'main', NULL, kcal, c
+  FROM (SELECT *, 4 * prot + 9 * fat + 4 * choavl AS c FROM mw
+        WHERE kcal IS NOT NULL AND prot IS NOT NULL AND fat IS NOT NULL AND choavl IS NOT NULL)
+  WHERE kcal <> 0 AND c <> 0 AND abs(kcal - c) / c > 0.2
+  UNION ALL
+  SELECT 'zero_energy_with_macros', 'ERROR', food_number, food_name, 'main', NULL, NULL, NULL
+  FROM mw WHERE kcal = 0 AND (prot > 0 OR fat > 0 OR chocdf > 0)
+  UNION ALL
+  SELECT 'high_estimated_ratio', 'INFO', '-', 'テーブル:' || table_id, table_id, NULL, pct, NULL
+  FROM est WHERE pct > 50
+  UNION ALL
+  SELECT 'outlier', 'WARNING', f.food_number, m.food_name, 'main', f.tag, f.value, st.threshold
+  FROM facts f JOIN st ON f.tag = st.tag JOIN master m ON m.food_number = f.food_number
+  WHERE f.table_id = 'main' AND f.value > st.threshold
+)
+"""
+
+QUALITY_ISSUES_SQL = _ISSUES + "SELECT * FROM issues"
+
+QUALITY_SUMMARY_SQL = _ISSUES + """
+SELECT count(*) FILTER (WHERE severity = 'ERROR') AS errors,
+       count(*) FILTER (WHERE severity = 'WARNING') AS warnings,
+       count(*) FILTER (WHERE severity = 'INFO') AS infos, count(*) AS total,
+       count(*) FILTER (WHERE severity = 'ERROR') = 0 AS passed
+FROM issues"""
+
+FILTER_FOODS_SQL = CORE_CTES + "SELECT * FROM master"
+
+PAGE_FOODS_SQL = CORE_CTES + """
+SELECT row_number() OVER (ORDER BY food_number) AS position, food_number, food_name, group_code,
+       count(*) OVER () AS total
+FROM master QUALIFY position <= 50"""
+
+FOOD_PROFILE_SQL = CORE_CTES + """,
+per_food AS (
+  SELECT f.food_number,
+         list({'table_id': f.table_id, 'tag': f.tag, 'label_jp': d.label_jp, 'unit': d.unit,
+               'value': f.value, 'estimated': f.estimated} ORDER BY f.table_id, f.tag) AS nutrients
+  FROM facts f JOIN defs d ON f.tag = d.tag GROUP BY f.food_number
+)
+SELECT m.food_number, m.food_name, m.group_name, coalesce(p.nutrients, []) AS nutrients
+FROM master m LEFT JOIN per_food p USING (food_number)"""
+
+UNION_SOURCE_TABLES_SQL = CORE_CTES + """
+SELECT path, row_idx, col_idx, food_number, tag, value, estimated, table_id FROM unpivoted"""

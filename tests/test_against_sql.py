@@ -65,6 +65,13 @@ CASES = [
     ("fallback_search", search_sql.FALLBACK_SEARCH_SQL),
     ("hybrid_search", search_sql.HYBRID_SEARCH_SQL),
     ("unanswered_queries", search_sql.UNANSWERED_QUERIES_SQL),
+    ("quality_issues", quality_sql.QUALITY_ISSUES_SQL),
+    ("quality_summary", quality_sql.QUALITY_SUMMARY_SQL),
+    ("filter_foods", quality_sql.FILTER_FOODS_SQL),
+    ("page_foods", quality_sql.PAGE_FOODS_SQL),
+    ("food_profile", quality_sql.FOOD_PROFILE_SQL),
+    ("union_source_tables", quality_sql.UNION_SOURCE_TABLES_SQL),
+    ("meal_key_panel", meals_sql.MEAL_KEY_PANEL_SQL),
 ]
 
 
