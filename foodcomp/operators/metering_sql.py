@@ -80,3 +80,26 @@ SELECT row_number() OVER (ORDER BY a.created_at DESC, a.api_key) AS position,
        '...' || right(a.api_key, 4) AS key_hint, a.plan, k.lim AS "limit",
        coalesce(u.n, 0) AS requests_on_day, a.label, a.email, a.created_at
 FROM api_keys a JOIN keys k ON a.api_key = k.api_key LEFT JOIN used u ON a.api_key = u.api_key"""
+
+QUOTA_STREAM_SQL = LOG_CTES + """,
+ordered AS (
+  SELECT l.*, max(ts) OVER (ORDER BY received_at, request_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM log l
+),
+flagged AS (SELECT *, coalesce(ts < prior - INTERVAL 2 HOUR, false) AS late FROM ordered),
+counted AS (
+  SELECT f.request_id, f.api_key, f.day,
+         CASE WHEN row_number() OVER (PARTITION BY f.api_key, f.day ORDER BY f.received_at, f.request_id)
+                   <= k.lim THEN 'admitted' ELSE 'rejected' END AS decision
+  FROM flagged f JOIN keys k ON f.api_key = k.api_key
+  WHERE NOT f.late
+)
+SELECT request_id, api_key, day, 'late' AS decision FROM flagged WHERE late
+UNION ALL
+SELECT request_id, api_key, day, 'anonymous' FROM flagged WHERE NOT late AND api_key IS NULL
+UNION ALL
+SELECT f.request_id, f.api_key, f.day, 'invalid' FROM flagged f
+WHERE NOT f.late AND f.api_key IS NOT NULL AND f.api_key NOT IN (SELECT api_key FROM keys)
+UNION ALL
+SELECT * FROM counted"""

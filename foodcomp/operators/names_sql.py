@@ -101,3 +101,62 @@ UNION ALL
 SELECT 'bad_cell', path, row_idx, col_idx, raw FROM typed
 WHERE value IS NULL AND trim(raw, {_WS_LIT}) IS NOT NULL
   AND trim(raw, {_WS_LIT}) NOT IN ('', '-', 'NaN', '*', '…')"""
+
+HEADER_MERGE_SQL = CORE_CTES + f""",
+hm0 AS (SELECT path, row_idx, unnest(generate_series(0, len(cells) - 1))::INT AS col_idx, cells
+        FROM lr WHERE table_id = 'main' AND row_idx BETWEEN 3 AND 12),
+hm1 AS (SELECT path, col_idx,
+               string_agg(trim(cells[col_idx + 1], {_WS_LIT}), ' ' ORDER BY row_idx) AS full_label
+        FROM hm0 WHERE cells[col_idx + 1] IS NOT NULL GROUP BY path, col_idx),
+hm2 AS (SELECT *, nullif(regexp_extract(full_label, '(μg|µg|mg|g|kJ|kcal|%)', 1), '') AS unit FROM hm1),
+hm3 AS (SELECT path, col_idx, unit,
+               nullif(trim(CASE WHEN unit IS NULL THEN full_label ELSE replace(full_label, unit, '') END,
+                           {_WS_LIT}), '') AS label
+        FROM hm2)
+SELECT path, col_idx, label, unit, replace(replace(upper(label), '-', '_'), ' ', '_') AS component_id
+FROM hm3"""
+
+NAME_METADATA_LEGACY_SQL = CORE_CTES + f""",
+lg0 AS (SELECT path, row_idx, trim(cells[key_cols['name'] + 1], {_WS_LIT}) AS n
+        FROM lr WHERE table_id = 'main' AND row_idx >= data_start
+          AND cells[key_cols['name'] + 1] IS NOT NULL),
+lg1 AS (SELECT *, CASE WHEN contains(n, '］') THEN trim(string_split(n, '］')[-1], {_WS_LIT}) ELSE n END
+                    AS tail,
+               starts_with(n, '＜') AND contains(n, '＞') AS has_b
+        FROM lg0),
+lg2 AS (SELECT *, CASE WHEN has_b THEN trim(string_split(n, '＞')[-1], {_WS_LIT}) ELSE n END AS rest
+        FROM lg1)
+SELECT path, row_idx,
+       CASE WHEN regexp_matches(n, '［.*?］') THEN regexp_extract(n, '［(.*?)］', 1) END AS group_a,
+       string_split(tail, '　')[1] AS category_a, string_split(tail, '　')[2] AS item_a,
+       CASE WHEN has_b THEN string_split(n, '＞')[1] || '＞' END AS subgroup_b,
+       CASE WHEN starts_with(rest, '［') AND contains(rest, '］')
+            THEN string_split(rest, '］')[1] || '］' END AS category_b,
+       CASE WHEN starts_with(rest, '［') AND contains(rest, '］')
+            THEN trim(string_split(rest, '］')[-1], {_WS_LIT}) ELSE rest END AS name_b
+FROM lg2"""
+
+JSONL_EXPORT_SQL = CORE_CTES + """
+SELECT row_number() OVER (ORDER BY food_number) AS line_no, food_number, index_number, food_name,
+       group_code, group_name
+FROM winners"""
+
+LOOKUP_NUTRIENT_DEFS_SQL = CORE_CTES + """,
+req AS (SELECT tag FROM nutrient_labels UNION SELECT lower(tag) FROM nutrient_labels)
+SELECT r.tag, d.tag IS NOT NULL AS found, d.table_id, d.label_jp, d.label_en, d.unit
+FROM req r LEFT JOIN defs d ON r.tag = d.tag"""
+
+BACKFILL_NAME_HIERARCHY_SQL = CORE_CTES + """
+SELECT food_number, food_name,
+       CASE WHEN base_name IS NOT NULL THEN category END AS category,
+       CASE WHEN base_name IS NOT NULL THEN subcategory END AS subcategory, base_name,
+       CASE WHEN base_name IS NOT NULL THEN detail END AS detail,
+       CASE WHEN base_name IS NULL THEN 'rejected' ELSE 'updated' END AS status
+FROM master"""
+
+DICTIONARY_JSON_IO_SQL = HEADER_MERGE_SQL.replace(
+    "SELECT path, col_idx, label, unit, replace(replace(upper(label), '-', '_'), ' ', '_') AS component_id\nFROM hm3",
+    """SELECT path, col_idx, component_id, unit FROM (
+  SELECT path, col_idx, unit, replace(replace(upper(label), '-', '_'), ' ', '_') AS component_id FROM hm3)
+WHERE component_id IS NOT NULL
+  AND component_id NOT IN ('group', 'food_number', 'index', 'edible_base', 'remarks')""")

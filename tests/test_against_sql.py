@@ -72,6 +72,8 @@ CASES = [
     ("food_profile", quality_sql.FOOD_PROFILE_SQL),
     ("union_source_tables", quality_sql.UNION_SOURCE_TABLES_SQL),
     ("meal_key_panel", meals_sql.MEAL_KEY_PANEL_SQL),
+    ("header_merge", names_sql.HEADER_MERGE_SQL),
+    ("name_metadata_legacy", names_sql.NAME_METADATA_LEGACY_SQL),
 ]
 
 
@@ -82,3 +84,18 @@ def test_matches_sql(spark, name, sql, folder):
     base = data_dir(folder)
     df = getattr(jobs, name)(spark, base)
     assert_same_rows(df, duck(base), sql)
+
+
+def test_quota_stream_batch_matches_sql(spark, sf001):
+    from foodcomp.sources.tables import Tables
+    from foodcomp.streaming import quota
+    t = Tables(spark, sf001)
+    assert_same_rows(quota.quota_stream_batch(t.api_requests, t.api_keys), duck(sf001),
+                     metering_sql.QUOTA_STREAM_SQL)
+
+
+def test_published_and_exported_tables_match_sql(spark, sf001):
+    con = duck(sf001)
+    assert_same_rows(jobs.snapshot_publish(spark, sf001), con, ingest_sql.DEDUPE_FACTS_SQL)
+    assert_same_rows(jobs.jsonl_export(spark, sf001), con, names_sql.JSONL_EXPORT_SQL)
+    assert_same_rows(jobs.dictionary_json_io(spark, sf001), con, names_sql.DICTIONARY_JSON_IO_SQL)
