@@ -29,15 +29,23 @@ VALUE_DECIMAL = "decimal(18,8)"
 AMOUNT_DECIMAL = "decimal(18,6)"
 
 
-def explode_portions(meal_specs: DataFrame) -> DataFrame:
-    """One row per item of every portion list, with food, grams and parse error."""
-    items = meal_specs.select("meal_id", F.posexplode(portion_items("spec")).alias("p", "item"))
+def _items(meal_specs: DataFrame) -> DataFrame:
+    """Exploded items, carrying each meal's source table (default ``main``)."""
+    table = F.coalesce(F.col("table_param"), F.lit(DEFAULT_TABLE)) if "table_param" in meal_specs.columns \
+        else F.lit(DEFAULT_TABLE)
+    items = meal_specs.select("meal_id", table.alias("table_id"),
+                              F.posexplode(portion_items("spec")).alias("p", "item"))
     f = item_fields(F.col("item"))
-    return items.select("meal_id", (F.col("p") + 1).cast("int").alias("pos"),
+    return items.select("meal_id", "table_id", (F.col("p") + 1).cast("int").alias("pos"),
                         f["food_number"].alias("food_number"), f["amount_g"].alias("amount_g"),
                         f["error"].alias("error"))
 
 
+def explode_portions(meal_specs: DataFrame) -> DataFrame:
+    """One row per item of every portion list, with food, grams and parse error."""
+    return _items(meal_specs).drop("table_id")
+
+
 def validate_items(items: DataFrame, master: DataFrame) -> DataFrame:
     """Per meal: status (first parse error, else first unknown food, else ok),
     bad_pos and item count. Parse errors win over unknown foods wherever they are."""
@@ -61,10 +69,9 @@ def validate_portions(meal_specs: DataFrame, master: DataFrame) -> DataFrame:
 def contributions(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                   definitions: DataFrame) -> DataFrame:
     """value × grams per valid item and fact of its table (before the /100)."""
-    items = explode_portions(meal_specs)
+    items = _items(meal_specs)
     ok = validate_items(items, master).where(F.col("status") == "ok").select("meal_id")
-    tables = meal_specs.select("meal_id", F.coalesce("table_param", F.lit(DEFAULT_TABLE)).alias("table_id"))
-    ok_items = items.join(ok, "meal_id", "left_semi").join(tables, "meal_id")
+    ok_items = items.join(ok, "meal_id", "left_semi")
     defined = definitions.select("tag")
     f = facts.join(defined, "tag", "left_semi").select("food_number", "table_id", "tag", "value")
     j = ok_items.join(f, ["food_number", "table_id"])

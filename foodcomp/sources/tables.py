@@ -67,13 +67,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def utc(col: Column | str) -> Column:
-    """Interpret a zone-less timestamp as a UTC instant.
+    """Interpret a zone-less timestamp as a UTC instant, whatever the session zone.
 
-    The cast reads the wall clock in the session zone, which the library pins to
-    UTC (see :mod:`foodcomp.session`).
-    """
+    A cast reads the wall clock in the session zone, so the wall clock is first
+    moved from UTC to the session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(T.TimestampType())
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast(T.TimestampType())
 
 
 class Tables:
