@@ -73,10 +73,13 @@ def contributions(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
     ok = validate_items(items, master).where(F.col("status") == "ok").select("meal_id")
     ok_items = items.join(ok, "meal_id", "left_semi")
     defined = definitions.select("tag")
-    f = facts.join(defined, "tag", "left_semi").select("food_number", "table_id", "tag", "value")
+    # Cast once per fact and once per item, before the join multiplies the rows.
+    f = facts.join(defined, "tag", "left_semi").select(
+        "food_number", "table_id", "tag", F.col("value").try_cast(VALUE_DECIMAL).alias("v"))
+    ok_items = ok_items.select("meal_id", "table_id", "food_number",
+                               F.col("amount_g").try_cast(AMOUNT_DECIMAL).alias("g"))
     j = ok_items.join(f, ["food_number", "table_id"])
-    prod = F.col("value").try_cast(VALUE_DECIMAL) * F.col("amount_g").try_cast(AMOUNT_DECIMAL)
-    return j.select("meal_id", "table_id", "tag", prod.alias("v_x_g"))
+    return j.select("meal_id", "table_id", "tag", (F.col("v") * F.col("g")).alias("v_x_g"))
 
 
 def meal_totals_exact(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,

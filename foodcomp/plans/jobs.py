@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foodcomp.operators import catalog, ingest, meals, metering, quality, search
 from foodcomp.plans import exports, publish
-from foodcomp.plans.snapshot import Snapshot
+from foodcomp.plans.snapshot import PublishedSnapshot, Snapshot
 from foodcomp.session import ensure_checkpoint_dir
 from foodcomp.sources.tables import Tables
 
@@ -199,8 +199,10 @@ def validate_portions(spark: SparkSession, base: str) -> DataFrame:
     return meals.validate_portions(s.t.meal_specs, s.master)
 
 
-def meal_totals(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def meal_totals(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    """Totals of every meal in ``base``; foods and facts come from the published
+    snapshot under ``snapshot_root`` when given, else from the raw grids."""
+    s = PublishedSnapshot(spark, base, snapshot_root) if snapshot_root else Snapshot(spark, base)
     return meals.meal_totals(s.t.meal_specs, s.master, s.facts, s.definitions)
 
 

@@ -93,3 +93,29 @@ class Snapshot:
     @cached_property
     def tables(self) -> DataFrame:
         return self.layouts.select("table_id", "table_name")
+
+
+class PublishedSnapshot(Snapshot):
+    """A snapshot whose foods, facts and definitions are read from a published run
+    (see :mod:`foodcomp.plans.publish`) instead of being derived from the raw
+    grids; request inputs (meals, queries, logs) still come from ``base``.
+
+    Facts are stored partitioned by ``table_id``, so table filters prune files."""
+
+    def __init__(self, spark: SparkSession, base: str, root: str, run_id: str | None = None):
+        super().__init__(spark, base)
+        from foodcomp.plans.publish import read_snapshot
+        self._published = read_snapshot(spark, root, run_id)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return self._published["foods"]
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self._published["food_nutrients"].select(
+            "food_number", "tag", "table_id", "value", "estimated")
+
+    @cached_property
+    def definitions(self) -> DataFrame:
+        return self._published["nutrient_defs"]
