@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from foodcomp.functions import names
 from foodcomp.functions.cells import remark_text, type_cells
 from foodcomp.functions.text import (is_decimal, last_segment, ustrip, ustrip_or_null)
-from foodcomp.plans.joins import small
 
 # Captions that share the tag row with real tags.
 TAG_ROW_CAPTIONS = ["成分識別子", "単位"]
@@ -43,9 +42,9 @@ def _key(name: str):
 def layout_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows of workbooks named in the manifest, restricted to the layout's sheet,
     with the layout's columns attached."""
-    lay = small(layouts.select(
+    lay = layouts.select(
         F.col("file").alias("_file"), F.col("sheet").alias("_sheet"), "table_id", "priority",
-        "table_name", "id_row", "data_start", "key_cols", "remarks_col"))
+        "table_name", "id_row", "data_start", "key_cols", "remarks_col")
     rows = sheet_rows.withColumn("_file", last_segment("path"))
     return (rows.join(lay, (rows["_file"] == lay["_file"]) & (rows["sheet"] == lay["_sheet"]))
             .drop("_file", "_sheet"))
@@ -150,7 +149,7 @@ def clean_food_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def with_group_names(df: DataFrame, food_groups: DataFrame) -> DataFrame:
     """Add ``group_name`` by exact code; empty string for null or unknown codes."""
-    groups = small(food_groups.select("group_code", F.col("group_name").alias("_gn")))
+    groups = food_groups.select("group_code", F.col("group_name").alias("_gn"))
     return (df.join(groups, "group_code", "left")
             .withColumn("group_name", F.coalesce(F.col("_gn"), F.lit(""))).drop("_gn"))
 
@@ -246,7 +245,7 @@ def rejected_foods(sheet_rows: DataFrame, layouts: DataFrame, food_groups: DataF
 def collect_nutrient_defs(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each tag's home table: its first occurrence by (priority, path, col_idx)."""
     tags = header_tag_map(sheet_rows, layouts)
-    lay = small(layouts.select("table_id", "priority", "table_name"))
+    lay = layouts.select("table_id", "priority", "table_name")
     first = (tags.join(lay, "table_id").groupBy("tag")
              .agg(F.min(F.struct("priority", "path", "col_idx", "table_id", "table_name")).alias("d")))
     return first.select("tag", "d.table_id", "d.table_name", F.col("d.col_idx").alias("excel_col"))
@@ -257,8 +256,8 @@ def expand_nutrient_master(labels: DataFrame, suffixes: DataFrame, layouts: Data
     basis suffixes (an equi-join on family). ``AMMON-E`` takes no suffix; ``XN`` and
     ``XNA`` are added to amino2; a tag derived for several tables keeps the table
     of lowest priority."""
-    lab = small(labels.dropDuplicates(["family", "tag"]))
-    suf = small(suffixes.dropDuplicates(["table_id"]))
+    lab = labels.dropDuplicates(["family", "tag"])
+    suf = suffixes.dropDuplicates(["table_id"])
     crossed = lab.join(suf, "family").where((F.col("tag") != "AMMON-E") | (F.col("suffix") == ""))
     derived = crossed.select(
         F.concat("tag", "suffix").alias("tag"), "table_id", "label_jp", "label_en",
@@ -269,7 +268,7 @@ def expand_nutrient_master(labels: DataFrame, suffixes: DataFrame, layouts: Data
         [(t, tid, t, t, "") for t, tid in extra_tags],
         "tag string, table_id string, label_jp string, label_en string, unit string")
     allrows = derived.unionByName(extra)
-    lay = small(layouts.select("table_id", "priority"))
+    lay = layouts.select("table_id", "priority")
     best = (allrows.join(lay, "table_id", "left").groupBy("tag")
             .agg(F.min(F.struct(F.coalesce("priority", F.lit(1 << 30)).alias("p"), "table_id",
                                 "label_jp", "label_en", "unit")).alias("m")))
@@ -375,7 +374,7 @@ def food_name_conflicts(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
 def ingest_rejects(sheet_rows: DataFrame, layouts: DataFrame, food_groups: DataFrame) -> DataFrame:
     """Everything the ingest drops: unknown workbooks, keyless rows, nameless foods
     and unreadable value cells."""
-    files = small(layouts.select(F.col("file").alias("_file")).distinct())
+    files = layouts.select(F.col("file").alias("_file")).distinct()
     paths = sheet_rows.select("path").distinct().withColumn("_file", last_segment("path"))
     unknown = paths.join(files, "_file", "left_anti").select(
         F.lit("unknown_file").alias("kind"), "path", F.lit(None).cast("int").alias("row_idx"),

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodcomp.functions.portions import item_fields, portion_items
-from foodcomp.plans.joins import small
 
 DEFAULT_TABLE = "main"
 # Headline nutrients of the meal panel, in display order.
@@ -106,8 +105,8 @@ def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                    definitions: DataFrame) -> DataFrame:
     """The thirteen headline nutrients of each meal at one decimal place."""
     spark = meal_specs.sparkSession
-    panel = small(spark.createDataFrame(
-        [(t, i + 1) for i, t in enumerate(KEY_PANEL_TAGS)], "tag string, position int"))
+    panel = spark.createDataFrame(
+        [(t, i + 1) for i, t in enumerate(KEY_PANEL_TAGS)], "tag string, position int")
     exact = meal_totals_exact(meal_specs, master, facts, definitions).join(panel, "tag")
     t = _labelled(exact, definitions)
     return t.select("meal_id", "position", "tag", "label_jp", "unit",

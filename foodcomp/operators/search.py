@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from foodcomp.functions import grams, names
 from foodcomp.functions.text import WS, collapse_ws, contains_pattern, fold_ascii
-from foodcomp.plans.joins import small
 
 BRACKETS = "＜＞（）［］"
 DEFAULT_KEYWORD_LIMIT = 20
@@ -64,7 +63,7 @@ def term_matches(master: DataFrame, synonyms: DataFrame) -> DataFrame:
 
 def synonym_aliases(matches: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Every synonym of every matched term (``matches`` from :func:`term_matches`)."""
-    syn = small(synonyms.distinct())
+    syn = synonyms.distinct()
     return matches.join(syn, "term").select("food_number", "term", "synonym").distinct()
 
 
@@ -75,7 +74,7 @@ def compound_aliases(matches: DataFrame, synonyms: DataFrame) -> DataFrame:
     a = m.select("food_number", F.col("term").alias("ta"))
     b = m.where("in_lower").select("food_number", F.col("term").alias("tb"))
     pairs = a.join(b, "food_number").where(F.col("ta") != F.col("tb"))
-    syn = small(synonyms.distinct())
+    syn = synonyms.distinct()
     sa = syn.select(F.col("term").alias("ta"), F.col("synonym").alias("v"))
     sb = syn.select(F.col("term").alias("tb"), F.col("synonym").alias("w"))
     j = pairs.join(sa, "ta").join(sb, "tb")

@@ -12,15 +12,6 @@ Broadcast joins are chosen by Spark's own size checks, never forced:
   skewed partitions of large joins.
 
 Beyond those thresholds the plan stays a shuffle join, so no side that grows
-with the data is ever broadcast. :func:`small` only documents intent at the
-call sites of dictionary joins; it does not add a hint.
+with the data is ever broadcast, and no join carries a broadcast hint.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-
-def small(df: DataFrame) -> DataFrame:
-    """Mark a dictionary-sized join side. Spark's size checks decide the strategy."""
-    return df
