@@ -84,3 +84,11 @@ def test_every_named_job_builds(spark, sf0001):
     for name in ["dedupe_facts", "merge_food_master", "meal_totals", "hybrid_search", "quality_summary",
                  "quota_decisions"]:
         assert getattr(jobs, name)(spark, sf0001).count() >= 0
+
+
+def test_meal_totals_on_published_snapshot_equal_raw(spark, sf001):
+    root = _fresh()
+    publish.publish_snapshot(Snapshot(spark, sf001), root)
+    served = jobs.meal_totals(spark, sf001, snapshot_root=root)
+    raw = jobs.meal_totals(spark, sf001)
+    assert served.exceptAll(raw).count() == 0 and raw.exceptAll(served).count() == 0
