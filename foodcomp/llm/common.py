@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
 from foodcomp.session import ensure_checkpoint_dir
@@ -16,12 +16,17 @@ from foodcomp.session import ensure_checkpoint_dir
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared checkpoint folder that nothing uses yet."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later plans start from the files, so a lost executor costs no recomputation
     of what came before, and they read only the columns that they use."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodcomp.llm import lines, mixing, ngram_join, packing, quality
+from foodcomp.llm import chat, embeddings, lines, mixing, ngram_join, packing, quality, secrets, suffixes, urls
+from foodcomp.llm.common import new_folder
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -54,3 +55,42 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
     """A place for every piece of every document in sequences of 4,096 tokens."""
     return packing.pack(table(spark, base, "documents"), vocabulary(tokenizers))
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its formatted turns."""
+    typed = messages.select("conv_id", "turn", "role", chat.text_parts("text").alias("content"))
+    return chat.read_back(chat.format_turns(typed))
+
+
+def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return embeddings.near_vectors(table(spark, base, "embeddings"), cosine=0.95)
+
+
+#: Regional sections that are left out of the corpus, and the hosts around them that are in.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """The host, path and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return urls.judge_urls(table(spark, base, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What each document loses to passages of 200 bytes that occur twice."""
+    out = suffixes.without_repeats(table(spark, base, "documents").select("doc_id", "text"), length=200)
+    return out.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def found_secrets(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document; ``ledger`` is kept between runs, or else new."""
+    found = secrets.scan(table(spark, base, "documents").select("doc_id", "text"), ledger or new_folder(spark, "ledger"))
+
+    def listed(kinds: list[str] | None = None):
+        spans = F.col("secrets") if kinds is None else F.filter("secrets", lambda s: s["kind"].isin(kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(["assign", "access", "hex"]), 256).alias("base_sha256"), listed().alias("spans"))

@@ -11,17 +11,16 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from foodcomp.llm.common import free_name, lists, texts
+from foodcomp.llm.bloom import in_filter, seen_twice
+from foodcomp.llm.common import free_name, texts
 
 SPACES = b" \t\n\r\x0b\f"
 CONTINUATION = bytes(range(0x80, 0xC0))
-SEGMENT_BITS = 1 << 20
 
 
 def line_keys(text: bytes, min_chars: int) -> list[bytes]:
@@ -31,54 +30,10 @@ def line_keys(text: bytes, min_chars: int) -> list[bytes]:
             else b"" for k in keys]
 
 
-def seen_twice(keyed: DataFrame, min_chars: int, filter_bits: int) -> np.ndarray:
-    """The filter of keys seen in two documents or more, as ``filter_bits`` packed bits.
-
-    A key sets one bit. A bit that documents set twice is in the result, so no repeated
-    key is missed; two keys that share a bit only cause a line to be confirmed in vain."""
-    segments = filter_bits // SEGMENT_BITS
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(filter_bits // 8, np.uint8), np.zeros(filter_bits // 8, np.uint8)
-        for batch in batches:
-            found = [np.unique(np.fromiter(map(xxh3_64_intdigest, {k for k in line_keys(t, min_chars) if k}), np.uint64)
-                               % np.uint64(filter_bits)) for t in texts(batch.column(0))]
-            if not found:
-                continue
-            bits, counts = np.unique(np.concatenate(found), return_counts=True)
-            byte, mask = (bits >> np.uint64(3)).astype(np.int64), np.uint8(1) << (bits & np.uint64(7)).astype(np.uint8)
-            again = (counts > 1) | (once[byte] & mask > 0)
-            np.bitwise_or.at(twice, byte[again], mask[again])
-            np.bitwise_or.at(once, byte, mask)
-        for s in range(segments):
-            part = slice(s * SEGMENT_BITS // 8, (s + 1) * SEGMENT_BITS // 8)
-            seen = np.flatnonzero(np.unpackbits(once[part], bitorder="little")).astype(np.int32)
-            if len(seen):
-                more = np.flatnonzero(np.unpackbits(twice[part], bitorder="little")).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([s], pa.int32()), lists([seen], pa.int32()), lists([more], pa.int32())],
-                    names=["segment", "once", "twice"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for i, s in enumerate(batch.column(0).to_pylist()):
-                once, twice = merged.setdefault(s, (np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)))
-                seen = batch.column(1)[i].values.to_numpy()
-                twice[seen[once[seen]]] = True
-                twice[batch.column(2)[i].values.to_numpy()] = True
-                once[seen] = True
-        for s, (_, twice) in merged.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([s], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()])],
-                names=["segment", "bits"])
-
-    parts = keyed.mapInArrow(fill, "segment int, once array<int>, twice array<int>")
-    merged = parts.repartition(segments, "segment").mapInArrow(merge, "segment int, bits binary")
-    out = np.zeros(filter_bits // 8, np.uint8)
-    for row in merged.toLocalIterator():  # filter_bits in all, whatever the corpus's size
-        out[row.segment * SEGMENT_BITS // 8 : (row.segment + 1) * SEGMENT_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return out
+def key_codes(keys: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct keys that are not empty, and a 64-bit code for each."""
+    keys = list({k for k in keys if k})
+    return keys, np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 10,
@@ -91,16 +46,15 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     confirmed, and the result is the same."""
     spark: SparkSession = documents.sparkSession
     rows = documents.select(F.col(text).alias("text"), F.col(doc_id).cast("long").alias("doc_id")).where("doc_id is not null")
-    suspects = spark.sparkContext.broadcast(seen_twice(rows.select("text"), min_chars, filter_bits))
+    suspects = spark.sparkContext.broadcast(seen_twice(rows.select("text"), lambda t: key_codes(line_keys(t, min_chars))[1], filter_bits))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = suspects.value
         for batch in batches:
             digests, owners = [], []
             for t, owner in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
-                keys = list({k for k in line_keys(t, min_chars) if k})
-                at = np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys)) % np.uint64(filter_bits)
-                hit = np.flatnonzero(bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                keys, codes = key_codes(line_keys(t, min_chars))
+                hit = np.flatnonzero(in_filter(bits, codes))
                 digests += [digest(keys[i]) for i in hit]
                 owners += [owner] * len(hit)
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(owners, pa.int64())], names=["line", "doc_id"])
