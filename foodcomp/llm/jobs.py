@@ -92,5 +92,7 @@ def found_secrets(spark: SparkSession, base: str, ledger: str | None = None) ->
         spans = F.col("secrets") if kinds is None else F.filter("secrets", lambda s: s["kind"].isin(kinds))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(listed(["assign", "access", "hex"]), 256).alias("base_sha256"), listed().alias("spans"))
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, ["assign", "access", "hex"]), F.sha2(listed(["assign", "access", "hex"]), 256).alias("base_sha256"), listed().alias("spans"))
