@@ -64,11 +64,12 @@ def whole_sets(rows: DataFrame, size: int) -> DataFrame:
 
 
 class Node:
-    """A node of the prefix tree; what lies below it is summed up for pruning."""
+    """A node of the prefix tree, with the elements that lead to it from its parent; what lies below is summed up for pruning."""
 
-    __slots__ = ("below", "members", "fewest", "longest", "one", "mixed")
+    __slots__ = ("items", "weights", "below", "members", "fewest", "longest", "one", "mixed")
 
-    def __init__(self):
+    def __init__(self, items: np.ndarray, weights: np.ndarray):
+        self.items, self.weights = items, weights
         self.below: dict[int, Node] = {}
         self.members: list[tuple[int, int]] = []
         self.fewest, self.longest, self.one, self.mixed = 1 << 62, 0, None, False
@@ -81,7 +82,8 @@ class PrefixTree:
     the searching set's own group is left out, since it can join nothing new."""
 
     def __init__(self, percent: int):
-        self.percent, self.root, self.up = percent, Node(), {}
+        self.percent, self.up = percent, {}
+        self.root = Node(np.empty(0, np.int64), np.empty(0, np.int64))
 
     def group(self, doc: int) -> int:
         up = self.up
@@ -93,40 +95,66 @@ class PrefixTree:
         """The least overlap of two sets of these sizes that makes them similar."""
         return -(-self.percent * (n + other) // (100 + self.percent))
 
-    def add(self, doc: int, n: int, items: list[int], weights: list[int]) -> Iterator[int]:
+    def add(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> Iterator[int]:
         """Yield one linked set for each group that the set joins, then store it."""
         if doc in self.up:
             return
         self.up[doc] = doc
-        total, rest, after = sum(weights), sum(weights), {}
-        for item, weight in zip(items, weights):
-            rest -= weight
-            after[item] = (weight, rest)
-        stack = [(self.root, 0, total)]
+        yield from self.search(doc, n, items, weights)
+        self.insert(doc, n, items, weights)
+
+    def search(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> Iterator[int]:
+        order = np.argsort(items)
+        known, left = items[order], int(weights.sum()) - np.cumsum(weights)
+        stack = [(self.root, 0, int(weights.sum()))]
         while stack:
             node, overlap, rest = stack.pop()
             if node.one is None or (not node.mixed and self.group(node.one) == self.group(doc)):
                 continue
             if overlap + min(rest, node.longest) < self.needed(n, node.fewest):
                 continue
+            at = np.minimum(np.searchsorted(known, node.items), len(known) - 1)
+            shared = order[at[known[at] == node.items]]
+            if len(shared):
+                overlap, rest = overlap + int(weights[shared].sum()), int(left[shared[-1]])
             for other, size in node.members:
                 if overlap >= self.needed(n, size) and self.group(other) != self.group(doc):
                     self.up[self.group(other)] = self.group(doc)
                     yield other
-            for item, child in node.below.items():
-                weight, left = after.get(item, (0, rest))
-                stack.append((child, overlap + weight, left))
-        node, rest = self.root, total
-        for item, weight in [*zip(items, weights), (None, 0)]:
-            node.fewest, node.longest = min(node.fewest, n), max(node.longest, rest)
+            stack += [(child, overlap, rest) for child in node.below.values()]
+
+    def insert(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> None:
+        node, at = self.root, 0
+        while True:
+            node.fewest, node.longest = min(node.fewest, n), max(node.longest, int(weights[at:].sum()))
             if node.one is None:
                 node.one = doc
             elif not node.mixed and self.group(node.one) != self.group(doc):
                 node.mixed = True
-            if item is None:
+            at += len(node.items)
+            if at == len(items):
                 node.members.append((doc, n))
+                return
+            first = int(items[at])
+            child = node.below.get(first)
+            if child is None:
+                child = node.below[first] = Node(items[at:], weights[at:])
             else:
-                node, rest = node.below.setdefault(item, Node()), rest - weight
+                both = min(len(child.items), len(items) - at)
+                differ = np.flatnonzero(child.items[:both] != items[at : at + both])
+                both = int(differ[0]) if len(differ) else both
+                if both < len(child.items):
+                    child = node.below[first] = self.split(child, both)
+            node = child
+
+    def split(self, node: Node, at: int) -> Node:
+        """A new parent of ``node`` that takes its first ``at`` elements."""
+        upper = Node(node.items[:at], node.weights[:at])
+        upper.fewest, upper.longest, upper.one, upper.mixed = node.fewest, node.longest, node.one, node.mixed
+        node.longest -= int(upper.weights.sum())
+        node.items, node.weights = node.items[at:], node.weights[at:]
+        upper.below[int(node.items[0])] = node
+        return upper
 
 
 def tree_links(placed: DataFrame, percent: int) -> DataFrame:
@@ -134,10 +162,13 @@ def tree_links(placed: DataFrame, percent: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("key", "doc", "n", "items", "weights")))
+            items, weights = (batch.column(c).values.to_numpy() for c in ("items", "weights"))
+            starts, more = (batch.column(c).offsets.to_numpy() for c in ("items", "weights"))
+            for i, (key, doc, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "doc", "n")))):
+                yield tuple(key.values()), doc, n, items[starts[i] : starts[i + 1]], weights[more[i] : more[i + 1]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(rows(batches), lambda r: tuple(r[0].values())):
+        for _, group in groupby(rows(batches), lambda r: r[0]):
             tree = PrefixTree(percent)
             found = [(doc, other) for _, doc, n, items, weights in group for other in tree.add(doc, n, items, weights)]
             if found:
@@ -147,28 +178,54 @@ def tree_links(placed: DataFrame, percent: int) -> DataFrame:
     return placed.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(search, "a long, b long")
 
 
+def early_elements(ordered: DataFrame, percent: int) -> DataFrame:
+    """(doc, at, docs, gram): the elements of which two similar sets share the first that they share at all.
+
+    A similar set lacks at most ``100 - percent`` hundredths of this one, so they share an
+    element before that much has passed."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch.column("items")
+            docs, grams, weights = (items.values.field(c).to_numpy() for c in ("docs", "gram", "weight"))
+            ends = items.offsets.to_numpy()
+            owners, places, uses = [], [], []
+            for i, (doc, n) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("n").to_pylist())):
+                own = weights[ends[i] : ends[i + 1]]
+                before = n - int(own.sum()) + np.cumsum(own) - own
+                early = np.flatnonzero(before <= n * (100 - percent) // 100)
+                owners.append(np.full(len(early), doc))
+                places.append(early)
+                uses.append(early + ends[i])
+            if owners:
+                use = np.concatenate(uses)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(owners), pa.int64()), pa.array(np.concatenate(places), pa.int32()),
+                                                  pa.array(docs[use]), pa.array(grams[use])], names=["doc", "at", "docs", "gram"])
+
+    return ordered.mapInArrow(find, "doc long, at int, docs long, gram long")
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the sets of (doc, grams), enough to join all that are similar."""
     grams = sets.select("doc", F.explode("grams").alias("gram"))
-    common = (grams.groupBy("gram").agg(F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc")).alias("x1"),
-                                        F.bit_xor(F.xxhash64(F.lit(1), "doc")).alias("x2")).where("docs > 1"))
+    holders = [F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc")).alias("x1"), F.bit_xor(F.xxhash64(F.lit(1), "doc")).alias("x2")]
+    common = grams.groupBy("gram").agg(*holders).where("docs > 1")
     elements = common.groupBy("docs", "x1", "x2").agg(F.min("gram").alias("gram"), F.count("*").cast("int").alias("weight"))
     held = grams.join(elements.select("gram", "docs", "weight"), "gram")
-    ordered = (held.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("docs", "gram", "weight"))).alias("items"))
-               .join(sets.select("doc", F.size("grams").cast("long").alias("n")), "doc"))
-    total = F.aggregate("items", F.lit(0), lambda acc, x: acc + x["weight"])
-    # a linked set lacks at most ``spare`` of this one, so they share an element before that much has passed
-    spare = F.floor(F.col("n") * (100 - percent) / 100)
-    each = (ordered.withColumn("alone", F.col("n") - total).where(F.col("alone") <= spare)
-            .select("doc", "n", "items", F.posexplode("items").alias("at", "item"), "alone"))
-    passed = F.col("alone") + F.aggregate(F.slice("items", F.lit(1), F.col("at")), F.lit(0), lambda acc, x: acc + x["weight"])
-    tails = F.slice("items", F.col("at") + 1, F.size("items"))
-    blocks = F.ceil(F.col("item.docs") / BLOCK).cast("int")
+    ordered = stored(held.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("docs", "gram", "weight"))).alias("items"))
+                     .join(sets.select("doc", F.size("grams").cast("long").alias("n")), "doc"), "ordered")
+    early = stored(early_elements(ordered, percent), "early")
+    # where the same sets would meet at several elements, the first is enough
+    meetings = (early.withColumnRenamed("docs", "order").groupBy("order", "gram").agg(*holders).where("docs > 1")
+                .groupBy("docs", "x1", "x2").agg(F.min(F.struct("order", "gram")).alias("first")).select("first.gram", "docs"))
+    blocks = F.ceil(F.col("docs") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    placed = (each.where(passed <= spare)
-              .select("doc", "n", tails.alias("tail"), "item.gram", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-              .select(F.struct("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key"),
-                      "doc", "n", F.col("tail.gram").alias("items"), F.col("tail.weight").alias("weights")))
+    keys = (early.select("doc", "at", "gram").join(meetings, "gram")
+            .select("doc", "at", "gram", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .select("doc", "at", F.struct("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key")))
+    tail = F.slice("items", F.col("at") + 1, F.size("items"))
+    placed = (keys.join(ordered, "doc").select("key", "doc", "n", tail.alias("tail"))
+              .select("key", "doc", "n", F.col("tail.gram").alias("items"), F.col("tail.weight").alias("weights")))
     return tree_links(placed, percent)
 
 
