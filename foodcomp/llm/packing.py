@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +23,49 @@ from foodcomp.llm.common import stored, texts
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Rows of one length are numbered in so many groups, so that no length lands in one task.
 GROUPS = 1024
+#: Byte-level vocabularies write a byte without a printable Latin-1 character as one from U+0100 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+LAST_LATIN = "\u024f"
 
 
 class WordIds(dict):
     """The ids of each word as little-endian 32-bit bytes.
 
     White space ends every token of the vocabulary, so a text's ids are those of its
-    words, one after another. Words recur; each is encoded once, and the table is
+    words, one after another. Letter case does not count, and a full stop or comma after a
+    letter is a token of its own. Words recur; each is encoded once, and the table is
     emptied at ``limit`` words to bound its memory."""
 
-    def __init__(self, vocabulary: str, limit: int = 300_000):
+    def __init__(self, vocabulary: str, limit: int = 1_000_000):
         super().__init__()
-        self.encode, self.limit = Tokenizer.from_str(vocabulary).encode, limit
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.encode, self.pieces, self.limit = tokenizer.encode, tokenizer.model.tokenize, limit
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        out = self[word] = np.array(ids, "<u4").tobytes()
+        plain = word.lower()
+        if plain != word:
+            out = self[plain]
+        elif word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            out = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and text == text.lower() and max(text) <= LAST_LATIN:  # normal already, and one piece
+                ids = [t.id for t in self.pieces(word.decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                ids = self.encode(text, add_special_tokens=False).ids
+            out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
 
+@cache
+def word_ids(vocabulary: str) -> WordIds:
+    """The table of a vocabulary, which the tasks of one worker process share."""
+    return WordIds(vocabulary)
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """The pieces of each document: its ids, then ``end_id``, cut at every ``capacity`` ids.
@@ -51,7 +74,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(vocabulary).__getitem__
+        ids_of = word_ids(vocabulary).__getitem__
         for batch in batches:
             rows = []
             for owner, t in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
