@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +39,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def texts(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text; null becomes empty."""
-    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+def texts(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, a few at a time; null becomes empty."""
+    for i in range(0, len(column), 256):
+        for t in column.slice(i, 256).cast(pa.large_binary()).to_pylist():
+            yield t or b""
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
