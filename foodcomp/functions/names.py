@@ -27,7 +27,7 @@ def hierarchy(name: Column | str) -> dict[str, Column]:
     n = ustrip(col(name))
     has_cat = n.rlike("^＜[^＞]+＞")
     category = F.when(has_cat, F.regexp_extract(n, "^＜([^＞]+)＞", 1))
-    rest = F.when(has_cat, F.regexp_extract(n, f"^＜[^＞]+＞{WS}*(.*)", 1)).otherwise(n)
+    rest = F.when(has_cat, F.regexp_extract(n, f"(?s)^＜[^＞]+＞{WS}*(.*)", 1)).otherwise(n)
     sub_re = r"(?s)^(.*?)［([^\]]+)］(.*)$"
     has_sub = rest.rlike(r"［[^\]]+］")
     subcategory = F.when(has_sub, F.regexp_extract(rest, sub_re, 2))

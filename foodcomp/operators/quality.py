@@ -45,7 +45,7 @@ def check_mass_balance(master: DataFrame, facts: DataFrame, warn: float = 5.0,
                        error: float = 10.0) -> DataFrame:
     m = nutrient_matrix(master, facts, MASS_TAGS)
     total = sum((F.col(t) for t in MASS_TAGS[1:]), F.col(MASS_TAGS[0]))
-    gap = F.abs(F.col("total") - 100)
+    gap = F.round(F.abs(F.col("total") - 100), 9)  # sums of decimals such as 105 are not exact in binary
     sev = F.when(gap > error, "ERROR").when(gap > warn, "WARNING")
     out = m.withColumn("total", total).withColumn("severity", sev)
     return out.where(F.col("severity").isNotNull()).select(
@@ -63,7 +63,8 @@ def check_energy_consistency(master: DataFrame, facts: DataFrame, warn: float =
         (F.col("ENERC_KCAL") != 0) & (F.col("calc") != 0))
     ratio = F.abs(F.col("ENERC_KCAL") - F.col("calc")) / F.col("calc")
     m = m.withColumn("ratio", ratio)
-    sev = F.when(F.col("ratio") > error, "ERROR").when(F.col("ratio") > warn, "WARNING")
+    exact = F.round("ratio", 9)
+    sev = F.when(exact > error, "ERROR").when(exact > warn, "WARNING")
     return m.withColumn("severity", sev).where(F.col("severity").isNotNull()).select(
         "food_number", "food_name", F.lit("energy_consistency").alias("check_name"), "severity",
         F.col("ENERC_KCAL").alias("observed"), F.col("calc").alias("expected"), "ratio")

@@ -99,7 +99,8 @@ def alias_stats(aliases: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_RE), 0)
+    """Runs of letters and digits, then in lower case: lowering first could split a letter."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_RE), 0), F.lower)
 
 
 def search_tokens(master: DataFrame, aliases: DataFrame) -> DataFrame:
