@@ -28,18 +28,18 @@ WHERE f.value < 0"""
 
 CHECK_MASS_BALANCE_SQL = MATRIX_CTES + """
 SELECT food_number, food_name, 'mass_balance' AS check_name,
-       CASE WHEN abs(water + prot + fat + chocdf + ash - 100) > 10 THEN 'ERROR' ELSE 'WARNING' END
+       CASE WHEN round(abs(water + prot + fat + chocdf + ash - 100), 9) > 10 THEN 'ERROR' ELSE 'WARNING' END
          AS severity,
        water + prot + fat + chocdf + ash AS observed, 100.0 AS expected
-FROM mw WHERE abs(water + prot + fat + chocdf + ash - 100) > 5"""
+FROM mw WHERE round(abs(water + prot + fat + chocdf + ash - 100), 9) > 5"""
 
 CHECK_ENERGY_CONSISTENCY_SQL = MATRIX_CTES + """,
 calc AS (SELECT *, 4 * prot + 9 * fat + 4 * choavl AS c FROM mw
          WHERE kcal IS NOT NULL AND prot IS NOT NULL AND fat IS NOT NULL AND choavl IS NOT NULL)
 SELECT food_number, food_name, 'energy_consistency' AS check_name,
-       CASE WHEN abs(kcal - c) / c > 0.5 THEN 'ERROR' ELSE 'WARNING' END AS severity,
+       CASE WHEN round(abs(kcal - c) / c, 9) > 0.5 THEN 'ERROR' ELSE 'WARNING' END AS severity,
        kcal AS observed, c AS expected, abs(kcal - c) / c AS ratio
-FROM calc WHERE kcal <> 0 AND c <> 0 AND abs(kcal - c) / c > 0.2"""
+FROM calc WHERE kcal <> 0 AND c <> 0 AND round(abs(kcal - c) / c, 9) > 0.2"""
 
 CHECK_ZERO_ENERGY_SQL = MATRIX_CTES + """
 SELECT food_number, food_name, 'zero_energy_with_macros' AS check_name, 'ERROR' AS severity
@@ -121,16 +121,16 @@ issues AS (
   WHERE f.value < 0
   UNION ALL
   SELECT 'mass_balance',
-         CASE WHEN abs(water + prot + fat + chocdf + ash - 100) > 10 THEN 'ERROR' ELSE 'WARNING' END,
+         CASE WHEN round(abs(water + prot + fat + chocdf + ash - 100), 9) > 10 THEN 'ERROR' ELSE 'WARNING' END,
          food_number, food_name, 'main', NULL, water + prot + fat + chocdf + ash, 100.0
-  FROM mw WHERE abs(water + prot + fat + chocdf + ash - 100) > 5
+  FROM mw WHERE round(abs(water + prot + fat + chocdf + ash - 100), 9) > 5
   UNION ALL
   SELECT 'energy_consistency',
-         CASE WHEN abs(kcal - c) / c > 0.5 THEN 'ERROR' ELSE 'WARNING' END,
+         CASE WHEN round(abs(kcal - c) / c, 9) > 0.5 THEN 'ERROR' ELSE 'WARNING' END,
          food_number, food_name, 'main', NULL, kcal, c
   FROM (SELECT *, 4 * prot + 9 * fat + 4 * choavl AS c FROM mw
         WHERE kcal IS NOT NULL AND prot IS NOT NULL AND fat IS NOT NULL AND choavl IS NOT NULL)
-  WHERE kcal <> 0 AND c <> 0 AND abs(kcal - c) / c > 0.2
+  WHERE kcal <> 0 AND c <> 0 AND round(abs(kcal - c) / c, 9) > 0.2
   UNION ALL
   SELECT 'zero_energy_with_macros', 'ERROR', food_number, food_name, 'main', NULL, NULL, NULL
   FROM mw WHERE kcal = 0 AND (prot > 0 OR fat > 0 OR chocdf > 0)
