@@ -10,12 +10,13 @@ execution splits skewed join partitions.
 
 Totals are exact decimals: ``value × grams`` is summed as DECIMAL and divided
 by 100 and rounded half-up once at the end, so the result does not depend on
-summation order.
+summation order. Values and amounts that these decimals cannot hold exactly
+(from 1e10 or 1e12 up, or with very many places) are added in double precision.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foodcomp.functions.portions import item_fields, portion_items
@@ -65,27 +66,40 @@ def validate_portions(meal_specs: DataFrame, master: DataFrame) -> DataFrame:
     return validate_items(explode_portions(meal_specs), master)
 
 
+def _exact(number: str, kind: str) -> Column:
+    """The double as a decimal of this type, or null if that would change it."""
+    held = F.col(number).try_cast(kind)
+    return F.when(held.cast("double") == F.col(number), held)
+
+
 def contributions(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                   definitions: DataFrame) -> DataFrame:
-    """value × grams per valid item and fact of its table (before the /100)."""
+    """value × grams per valid item and fact of its table (before the /100): ``v_x_g``
+    as an exact decimal, or else ``beyond`` as a double."""
     items = _items(meal_specs)
     ok = validate_items(items, master).where(F.col("status") == "ok").select("meal_id")
     ok_items = items.join(ok, "meal_id", "left_semi")
     defined = definitions.select("tag")
     # Cast once per fact and once per item, before the join multiplies the rows.
     f = facts.join(defined, "tag", "left_semi").select(
-        "food_number", "table_id", "tag", F.col("value").try_cast(VALUE_DECIMAL).alias("v"))
-    ok_items = ok_items.select("meal_id", "table_id", "food_number",
-                               F.col("amount_g").try_cast(AMOUNT_DECIMAL).alias("g"))
+        "food_number", "table_id", "tag", "value", _exact("value", VALUE_DECIMAL).alias("v"))
+    ok_items = ok_items.select("meal_id", "table_id", "food_number", "amount_g",
+                               _exact("amount_g", AMOUNT_DECIMAL).alias("g"))
     j = ok_items.join(f, ["food_number", "table_id"])
-    return j.select("meal_id", "table_id", "tag", (F.col("v") * F.col("g")).alias("v_x_g"))
+    product = F.col("v") * F.col("g")
+    return j.select("meal_id", "table_id", "tag", product.alias("v_x_g"),
+                    F.when(product.isNull(), F.col("value") * F.col("amount_g")).alias("beyond"))
 
 
-def meal_totals_exact(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
-                      definitions: DataFrame) -> DataFrame:
-    """Per (meal_id, tag) the exact decimal total ``sum(value × grams) / 100``."""
+def rounded_totals(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
+                   definitions: DataFrame) -> DataFrame:
+    """Per (meal_id, tag) the total ``sum(value × grams) / 100``, rounded half-up to 2 places."""
     c = contributions(meal_specs, master, facts, definitions)
-    return c.groupBy("meal_id", "table_id", "tag").agg((F.sum("v_x_g") / 100).alias("total"))
+    sums = c.groupBy("meal_id", "table_id", "tag").agg(F.sum("v_x_g").alias("held"), F.sum("beyond").alias("beyond"))
+    held = F.round(F.col("held") / 100, 2).cast("double")
+    both = (F.coalesce(F.col("held").cast("double"), F.lit(0.0)) + F.col("beyond")) / 100
+    return sums.select("meal_id", "table_id", "tag",
+                       F.when(F.col("beyond").isNull(), held).otherwise(F.round(both, 2)).alias("total"))
 
 
 def _labelled(totals: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -96,9 +110,8 @@ def _labelled(totals: DataFrame, definitions: DataFrame) -> DataFrame:
 def meal_totals(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                 definitions: DataFrame) -> DataFrame:
     """Nutrient totals of every valid meal, rounded half-up to 2 places."""
-    t = _labelled(meal_totals_exact(meal_specs, master, facts, definitions), definitions)
-    return t.select("meal_id", "table_id", "tag", "label_jp", "unit",
-                    F.round("total", 2).cast("double").alias("value"))
+    t = _labelled(rounded_totals(meal_specs, master, facts, definitions), definitions)
+    return t.select("meal_id", "table_id", "tag", "label_jp", "unit", F.col("total").alias("value"))
 
 
 def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
@@ -107,7 +120,6 @@ def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
     spark = meal_specs.sparkSession
     panel = spark.createDataFrame(
         [(t, i + 1) for i, t in enumerate(KEY_PANEL_TAGS)], "tag string, position int")
-    exact = meal_totals_exact(meal_specs, master, facts, definitions).join(panel, "tag")
-    t = _labelled(exact, definitions)
-    return t.select("meal_id", "position", "tag", "label_jp", "unit",
-                    F.round(F.round("total", 2), 1).cast("double").alias("value"))
+    totals = rounded_totals(meal_specs, master, facts, definitions).join(panel, "tag")
+    t = _labelled(totals, definitions)
+    return t.select("meal_id", "position", "tag", "label_jp", "unit", F.round("total", 1).alias("value"))

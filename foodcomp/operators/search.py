@@ -22,7 +22,6 @@ from foodcomp.functions.text import WS, collapse_ws, contains_pattern, fold_asci
 BRACKETS = "＜＞（）［］"
 DEFAULT_KEYWORD_LIMIT = 20
 STAGE_LIMIT = 5
-MAX_LIMIT = 100
 # A token: a maximal run of letters, digits or private-use characters.
 TOKEN_RE = r"[\p{L}\p{N}\p{Co}]+"
 
@@ -118,9 +117,14 @@ def _texts(search_queries: DataFrame) -> DataFrame:
     return search_queries.select("query").distinct()
 
 
-def _rank(matches: DataFrame, cap: int = MAX_LIMIT) -> DataFrame:
-    """Number matches per query text by food_number, keeping at most ``cap``
-    (a literal bound, so Spark limits each group before the shuffle)."""
+def largest_limit(search_queries: DataFrame) -> int:
+    """The most foods that any query asks for."""
+    return max(search_queries.agg(F.max("limit_param")).first()[0] or 0, DEFAULT_KEYWORD_LIMIT)
+
+
+def _rank(matches: DataFrame, cap: int) -> DataFrame:
+    """Number matches per query text by food_number, keeping the ``cap`` that a query can ask
+    for (a literal bound, so Spark limits each group before the shuffle)."""
     w = Window.partitionBy("query").orderBy("food_number")
     return matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= cap)
 
@@ -131,26 +135,27 @@ def _per_query(search_queries: DataFrame, ranked: DataFrame, limit: Column) -> D
     return j.select("query_id", F.col("rank").cast("int"), "food_number")
 
 
-def _universal_top(texts: DataFrame, lengths: DataFrame) -> DataFrame:
+def _universal_top(texts: DataFrame, lengths: DataFrame, cap: int) -> DataFrame:
     """Matches of wildcard-only patterns: a text with k ``_`` and no literal
     character is contained in any field at least k characters long.
 
-    ``lengths`` holds (food_number, maxlen). Only the first MAX_LIMIT foods
-    per length can be among the first MAX_LIMIT of any ``maxlen >= k`` set, so
+    ``lengths`` holds (food_number, maxlen). Only the first ``cap`` foods
+    per length can be among the first ``cap`` of any ``maxlen >= k`` set, so
     the join runs over that bounded set."""
     per_len = Window.partitionBy("maxlen").orderBy("food_number")
     bounded = (lengths.withColumn("_r", F.row_number().over(per_len))
-               .where(F.col("_r") <= MAX_LIMIT).drop("_r"))
+               .where(F.col("_r") <= cap).drop("_r"))
     # Both sides are bounded: the distinct k values (by the longest pattern) and
-    # MAX_LIMIT foods per distinct length; the answers join back on k.
+    # ``cap`` foods per distinct length; the answers join back on k.
     ks = texts.select("k").distinct()
     per_k = ks.join(bounded, F.col("maxlen") >= F.col("k")).select("k", "food_number")
     return texts.select("query", "k").join(per_k, "k").select("query", "food_number")
 
 
-def _like_matches(texts: DataFrame, docs: DataFrame, fields: list[str]) -> DataFrame:
+def _like_matches(texts: DataFrame, docs: DataFrame, fields: list[str], cap: int) -> DataFrame:
     """(query, food_number) where any of ``fields`` of a doc row contains the query
-    under LIKE rules (``%``, ``_``, no escape, A-Z folded)."""
+    under LIKE rules (``%``, ``_``, no escape, A-Z folded); for wildcard-only queries
+    at least the first ``cap`` foods."""
     q = texts.select("query", fold_ascii(F.col("query")).alias("fq"))
     q = q.withColumn("g", grams.pattern_grams(F.col("fq")))
     folded = docs.select("food_number", *[fold_ascii(F.col(c)).alias(c) for c in fields])
@@ -168,15 +173,16 @@ def _like_matches(texts: DataFrame, docs: DataFrame, fields: list[str]) -> DataF
         "query", F.length(F.regexp_replace("fq", "%", "")).alias("k"))
     lengths = docs.groupBy("food_number").agg(F.max(F.greatest(
         *[F.coalesce(F.length(c), F.lit(-1)) for c in fields], F.lit(-1))).alias("maxlen"))
-    return literal.unionByName(_universal_top(universal, lengths)).distinct()
+    return literal.unionByName(_universal_top(universal, lengths, cap)).distinct()
 
 
 def keyword_search(search_queries: DataFrame, master: DataFrame) -> DataFrame:
     """Foods whose name, base name or category contains the query, first
     ``limit_param`` (default 20) by food_number, with total = rows returned."""
-    m = _like_matches(_texts(search_queries), master, ["food_name", "base_name", "category"])
+    cap = largest_limit(search_queries)
+    m = _like_matches(_texts(search_queries), master, ["food_name", "base_name", "category"], cap)
     limit = F.coalesce(F.col("limit_param"), F.lit(DEFAULT_KEYWORD_LIMIT))
-    out = _per_query(search_queries, _rank(m), limit)
+    out = _per_query(search_queries, _rank(m, cap), limit)
     total = F.count("*").over(Window.partitionBy("query_id"))
     names_ = master.select("food_number", "food_name")
     return out.join(names_, "food_number").select(
@@ -201,22 +207,22 @@ def token_search(search_queries: DataFrame, postings: DataFrame, limit: int = ST
     return _per_query(search_queries, _rank(m, limit), F.lit(limit))
 
 
-def _alias_matches(texts: DataFrame, aliases: DataFrame) -> DataFrame:
-    return _like_matches(texts, aliases.select("food_number", "alias"), ["alias"])
+def _alias_matches(texts: DataFrame, aliases: DataFrame, cap: int) -> DataFrame:
+    return _like_matches(texts, aliases.select("food_number", "alias"), ["alias"], cap)
 
 
 def alias_search(search_queries: DataFrame, aliases: DataFrame, limit: int = STAGE_LIMIT) -> DataFrame:
-    m = _alias_matches(_texts(search_queries), aliases)
+    m = _alias_matches(_texts(search_queries), aliases, limit)
     return _per_query(search_queries, _rank(m, limit), F.lit(limit))
 
 
 def _stage_rows(search_queries: DataFrame, stages: list[tuple[str, DataFrame]],
-                limit: Column) -> DataFrame:
+                limit: Column, cap: int) -> DataFrame:
     """First stage with any match per query text; not_found rows otherwise."""
     order = {name: i for i, (name, _) in enumerate(stages)}
     ranked = None
     for name, m in stages:
-        r = _rank(m).withColumn("stage", F.lit(name)).withColumn("_o", F.lit(order[name]))
+        r = _rank(m, cap).withColumn("stage", F.lit(name)).withColumn("_o", F.lit(order[name]))
         ranked = r if ranked is None else ranked.unionByName(r)
     first = ranked.groupBy("query").agg(F.min("_o").alias("_o"))
     chosen = ranked.join(first, ["query", "_o"])
@@ -232,11 +238,11 @@ def _stage_rows(search_queries: DataFrame, stages: list[tuple[str, DataFrame]],
 def fallback_search(search_queries: DataFrame, postings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Token search, else alias search, else not_found (first 5 per stage)."""
     texts = _texts(search_queries)
-    stages = [("token", _token_matches(texts, postings)), ("alias", _alias_matches(texts, aliases))]
-    return _stage_rows(search_queries, stages, F.lit(STAGE_LIMIT))
+    stages = [("token", _token_matches(texts, postings)), ("alias", _alias_matches(texts, aliases, STAGE_LIMIT))]
+    return _stage_rows(search_queries, stages, F.lit(STAGE_LIMIT), STAGE_LIMIT)
 
 
-def _word_matches(texts: DataFrame, master: DataFrame, aliases: DataFrame) -> DataFrame:
+def _word_matches(texts: DataFrame, master: DataFrame, aliases: DataFrame, cap: int) -> DataFrame:
     """(query, food_number) where every white-space separated word of the query is
     contained in the food name or in one of its aliases (LIKE rules).
 
@@ -255,7 +261,7 @@ def _word_matches(texts: DataFrame, master: DataFrame, aliases: DataFrame) -> Da
             .unionByName(aliases.select("food_number", F.col("alias").alias("text"))))
     maxlen = docs.groupBy("food_number").agg(F.max(F.length("text")).alias("maxlen"))
     lit_words = words.where(~F.col("universal"))
-    per_word = _like_matches(lit_words.select(F.col("word").alias("query")).distinct(), docs, ["text"])
+    per_word = _like_matches(lit_words.select(F.col("word").alias("query")).distinct(), docs, ["text"], cap)
     hits = (lit_words.join(per_word.withColumnRenamed("query", "word"), "word")
             .groupBy("query", "food_number").agg(F.count_distinct("wi").alias("hit")))
     with_lit = (hits.join(per_query.where(F.col("n_lit") > 0), "query")
@@ -264,22 +270,22 @@ def _word_matches(texts: DataFrame, master: DataFrame, aliases: DataFrame) -> Da
                 .select("query", "food_number"))
     only_uni = per_query.where((F.col("n_lit") == 0) & F.col("uni_k").isNotNull()).select(
         "query", F.col("uni_k").alias("k"))
-    return with_lit.unionByName(_universal_top(only_uni, maxlen))
+    return with_lit.unionByName(_universal_top(only_uni, maxlen, cap))
 
 
 def hybrid_search(search_queries: DataFrame, master: DataFrame, postings: DataFrame,
                   aliases: DataFrame) -> DataFrame:
     """Four stages — name pattern, tokens, aliases, all words — first non-empty wins;
     first ``limit_param`` (default 20) foods of that stage."""
-    texts = _texts(search_queries)
+    texts, cap = _texts(search_queries), largest_limit(search_queries)
     stages = [
-        ("like", _like_matches(texts, master, ["food_name", "base_name", "category"])),
+        ("like", _like_matches(texts, master, ["food_name", "base_name", "category"], cap)),
         ("token", _token_matches(texts, postings)),
-        ("alias", _alias_matches(texts, aliases)),
-        ("words", _word_matches(texts, master, aliases)),
+        ("alias", _alias_matches(texts, aliases, cap)),
+        ("words", _word_matches(texts, master, aliases, cap)),
     ]
     limit = F.coalesce(F.col("limit_param"), F.lit(DEFAULT_KEYWORD_LIMIT))
-    return _stage_rows(search_queries, stages, limit)
+    return _stage_rows(search_queries, stages, limit, cap)
 
 
 def unanswered_queries(search_queries: DataFrame, hybrid: DataFrame) -> DataFrame:

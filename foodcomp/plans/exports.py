@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foodcomp.functions import names
-from foodcomp.functions.cells import remark_text
+from foodcomp.functions.cells import NULL_TOKENS, remark_text, type_cells
 from foodcomp.functions.text import ustrip
 from foodcomp.operators import ingest
 from foodcomp.plans.ordering import with_global_row_number
@@ -83,24 +83,22 @@ def read_dictionaries(spark: SparkSession, out: str) -> DataFrame:
 
 
 def nested_documents(snap: Snapshot) -> DataFrame:
-    """One document per main-table food row: nutrient id → {value, text, unit} from
-    the merged header, remarks and legacy name metadata. Null cells are left out;
-    for a repeated id the rightmost non-null cell wins."""
+    """One document per main-table food, from its first row: nutrient id → {value, text,
+    unit} from the merged header, remarks and legacy name metadata. Estimates and traces
+    have a value; cells that mean "not measured" are left out. For a repeated id the
+    rightmost cell left wins."""
     rows = ingest.cleaned_rows(snap.sheet_rows, snap.layouts).where(F.col("table_id") == "main")
+    first = snap.winners.select("path", "row_idx", "food_number")
+    rows = rows.join(first, ["path", "row_idx", "food_number"], "left_semi").dropDuplicates(["food_number"])
     headers = ingest.header_merge(snap.sheet_rows, snap.layouts).where(F.col("component_id").isNotNull())
     hdr = headers.groupBy("path").agg(F.collect_list(F.struct("col_idx", "component_id", "unit")).alias("h"))
     j = rows.join(hdr, "path")
-    cells = j.select("path", "row_idx", "food_number", "index_number", "food_name", "group_code", "cells",
-                     "remarks_col", F.explode("h").alias("c"))
-    raw = F.get("cells", F.col("c.col_idx"))
-    typed = cells.select("path", "row_idx", "food_number", "index_number", "food_name", "group_code",
-                         "cells", "remarks_col", F.col("c.component_id").alias("cid"),
-                         F.col("c.unit").alias("unit"), F.col("c.col_idx").alias("col_idx"),
-                         ustrip(raw).alias("t"))
-    typed = typed.where(F.col("t").isNotNull() & (F.col("t") != ""))
-    last = typed.groupBy("path", "row_idx", "cid").agg(F.max_by(
-        F.struct(F.col("t").try_cast("double").alias("value"), F.col("t").alias("text"), "unit"),
-        "col_idx").alias("v"))
+    cells = j.select("path", "row_idx", "cells", F.explode("h").alias("c"))
+    texts = cells.select("path", "row_idx", F.col("c.component_id").alias("cid"), F.col("c.unit").alias("unit"),
+                         F.col("c.col_idx").alias("col_idx"), ustrip(F.get("cells", F.col("c.col_idx"))).alias("text"))
+    typed = type_cells(texts.where(F.col("text").isNotNull() & ~F.col("text").isin(NULL_TOKENS)), "text")
+    last = typed.groupBy("path", "row_idx", "cid").agg(
+        F.max_by(F.struct("value", "text", "unit"), "col_idx").alias("v"))
     per_row = last.groupBy("path", "row_idx").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("cid", "v")))).alias("nutrients"))
     meta = names.legacy_metadata(F.col("food_name"))

@@ -16,8 +16,8 @@ committed atomically with the batch's outputs (see :mod:`sink`):
 * ``state_admitted``: admitted counts per (key, day), partitioned by day —
   a day's counters are no longer read once the running maximum minus the
   lateness has passed its end, since no non-late row can reach it;
-* ``state_seen``: delivered request ids, partitioned by delivery day and
-  read back for ``seen_retention_days``.
+* ``state_seen``: delivered request ids, partitioned by the request's UTC day;
+  a batch reads the days that it holds, so a redelivery is known at any delay.
 
 Within a batch, the running maximum is computed over delivery ranges (no
 single-task window) and admissions use the same bucketed ranking as the batch
@@ -28,7 +28,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,13 +47,12 @@ def request_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -
 
 
 def _prepared(raw: DataFrame) -> DataFrame:
-    """First delivery per request id with its key, UTC day and delivery day."""
+    """First delivery per request id with its key and UTC day."""
     first = raw.where(F.col("request_id").isNotNull() & F.col("ts").isNotNull()).groupBy(
         "request_id").agg(F.min(F.struct("received_at", "ts", "authorization")).alias("r"))
     return first.select(
         "request_id", utc("r.ts").alias("ts"), F.to_date(F.col("r.ts")).alias("day"),
-        utc("r.received_at").alias("received_at"), F.to_date(F.col("r.received_at")).alias("recv_day"),
-        bearer_key(F.col("r.authorization")).alias("api_key"))
+        utc("r.received_at").alias("received_at"), bearer_key(F.col("r.authorization")).alias("api_key"))
 
 
 def decide(requests: DataFrame, api_keys: DataFrame, lateness_seconds: int,
@@ -81,48 +79,40 @@ def quota_stream_batch(api_requests: DataFrame, api_keys: DataFrame,
     return decide(_prepared(api_requests), api_keys, lateness_seconds)
 
 
-def _read_state(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
-    try:
-        return sinks.read_table(spark, sink, name)
-    except (FileNotFoundError, AnalysisException):
-        return None
-
-
 def start_quota_stream(requests: DataFrame, api_keys: DataFrame, sink: str, checkpoint: str,
                        lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                       seen_retention_days: int = 30, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     spark = requests.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reqs = _prepared(batch)
-        seen = _read_state(spark, sink, "state_seen")
-        maxes = _read_state(spark, sink, "state_max")
-        counts = _read_state(spark, sink, "state_admitted")
+        reqs = sinks.undelivered(_prepared(batch), sinks.read_state(spark, sink, "state_seen")).persist()
+        maxes = sinks.read_state(spark, sink, "state_max")
+        counts = sinks.read_state(spark, sink, "state_admitted")
         max_before = None
         if maxes is not None:
-            m = maxes.agg(F.max("max_ts").alias("m")).first()["m"]
+            # as a number: a timestamp would arrive here in the local time zone
+            m = maxes.agg(F.unix_micros(F.max("max_ts")).alias("m")).first()["m"]
             if m is not None:
-                max_before = F.lit(m)
-                horizon = (m - dt.timedelta(seconds=lateness_seconds)).date()
+                max_before = F.timestamp_micros(F.lit(m))
+                horizon = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=m, seconds=-lateness_seconds)).date()
                 counts = counts.where(F.col("day") >= F.lit(horizon)) if counts is not None else None
-        if seen is not None:
-            newest = reqs.agg(F.max("recv_day")).first()[0]
-            if newest is not None:
-                seen = seen.where(F.col("recv_day") >= F.lit(newest - dt.timedelta(days=seen_retention_days)))
-            reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
         before = None
         if counts is not None:
             before = counts.groupBy("api_key", "day").agg(F.sum("admitted").alias("admitted"))
-        decided = decide(reqs, api_keys, lateness_seconds, max_before, before)
+        decided = decide(reqs, api_keys, lateness_seconds, max_before, before).persist()
         admitted = decided.where(F.col("decision") == "admitted").groupBy("api_key", "day").agg(
             F.count("*").alias("admitted"))
-        sinks.commit_batch(spark, sink, batch_id, {
-            "decisions": decided,
-            "late": decided.where(F.col("decision") == "late"),
-            "state_seen": reqs.select("request_id", "recv_day"),
-            "state_max": reqs.agg(F.max("ts").alias("max_ts")),
-            "state_admitted": admitted,
-        }, partition_by={"state_seen": ["recv_day"], "state_admitted": ["day"]})
+        try:
+            sinks.commit_batch(spark, sink, batch_id, {
+                "decisions": decided,
+                "late": decided.where(F.col("decision") == "late"),
+                "state_seen": reqs.select("request_id", "day"),
+                "state_max": reqs.agg(F.max("ts").alias("max_ts")),
+                "state_admitted": admitted,
+            }, partition_by={"state_seen": ["day"], "state_admitted": ["day"]})
+        finally:
+            decided.unpersist()
+            reqs.unpersist()
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

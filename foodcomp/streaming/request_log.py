@@ -3,18 +3,14 @@ table, partitioned by UTC day.
 
 New files are picked up by the file source; each micro-batch keeps the first
 delivery of every request id, drops ids already stored (read back from the
-committed table, recent delivery days only), quarantines rows without a
+committed table, for the days in the batch), quarantines rows without a
 request id or ts, and commits the clean rows and the quarantine together
 through the exactly-once sink.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foodcomp.operators.metering import rejected_log_rows, request_log
@@ -27,20 +23,11 @@ def log_file_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def start_log_ingest(raw: DataFrame, sink: str, checkpoint: str, dedupe_days: int = 30,
-                     available_now: bool = True) -> StreamingQuery:
+def start_log_ingest(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     spark = raw.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = request_log(batch).withColumn("recv_day", F.to_date("received_at"))
-        try:
-            stored = sinks.read_table(spark, sink, "requests")
-            newest = clean.agg(F.max("recv_day")).first()[0]
-            if newest is not None:
-                stored = stored.where(F.col("recv_day") >= F.lit(newest - dt.timedelta(days=dedupe_days)))
-            clean = clean.join(stored.select("request_id"), "request_id", "left_anti")
-        except (FileNotFoundError, AnalysisException):
-            pass
+        clean = sinks.undelivered(request_log(batch), sinks.read_state(spark, sink, "requests"))
         sinks.commit_batch(spark, sink, batch_id,
                            {"requests": clean, "quarantine": rejected_log_rows(batch)},
                            partition_by={"requests": ["day"]})
@@ -51,4 +38,4 @@ def start_log_ingest(raw: DataFrame, sink: str, checkpoint: str, dedupe_days: in
 
 
 def read_log(spark: SparkSession, sink: str) -> DataFrame:
-    return sinks.read_table(spark, sink, "requests").drop("recv_day")
+    return sinks.read_table(spark, sink, "requests")

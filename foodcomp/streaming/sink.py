@@ -21,11 +21,19 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def _commits(spark: SparkSession, sink: str) -> DataFrame | None:
+def _read(spark: SparkSession, base: str, path: str) -> DataFrame | None:
+    """The Parquet files below ``path``, or None while there are none. Other faults are raised."""
     try:
-        return spark.read.parquet(f"{sink}/{COMMITS}")
-    except AnalysisException:
-        return None
+        return spark.read.option("basePath", base).parquet(path)
+    except AnalysisException as e:
+        # a partitioned output without rows is a folder without files
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _commits(spark: SparkSession, sink: str) -> DataFrame | None:
+    return _read(spark, f"{sink}/{COMMITS}", f"{sink}/{COMMITS}")
 
 
 def is_committed(spark: SparkSession, sink: str, batch_id: int) -> bool:
@@ -50,11 +58,31 @@ def commit_batch(spark: SparkSession, sink: str, batch_id: int,
     log.write.mode("append").parquet(f"{sink}/{COMMITS}")
 
 
-def read_table(spark: SparkSession, sink: str, name: str) -> DataFrame:
-    """Rows of output ``name`` from committed attempts only (first per batch)."""
+def read_state(spark: SparkSession, sink: str, name: str) -> DataFrame | None:
+    """Rows of output ``name`` from committed attempts only (first per batch), or
+    None before the first such row."""
     commits = _commits(spark, sink)
-    if commits is None:
-        raise FileNotFoundError(f"nothing committed under {sink}")
+    data = _read(spark, f"{sink}/{name}", f"{sink}/{name}/attempt=*")
+    if commits is None or data is None:
+        return None
     first = commits.groupBy("batch_id").agg(F.min_by("attempt", "attempt").alias("attempt"))
-    data = spark.read.option("basePath", f"{sink}/{name}").parquet(f"{sink}/{name}/attempt=*")
     return data.join(first.select("attempt"), "attempt", "left_semi").drop("attempt")
+
+
+def read_table(spark: SparkSession, sink: str, name: str) -> DataFrame:
+    """Like :func:`read_state`, for callers that need the table to exist."""
+    table = read_state(spark, sink, name)
+    if table is None:
+        raise FileNotFoundError(f"no rows of {name} committed under {sink}")
+    return table
+
+
+def undelivered(requests: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``requests`` whose id is not in ``stored``, which is partitioned by ``day``.
+
+    A redelivery repeats the request's time and so its day, however late it comes:
+    only the partitions of the days in ``requests`` are read."""
+    if stored is None:
+        return requests
+    days = [r["day"] for r in requests.select("day").distinct().collect()]
+    return requests.join(stored.where(F.col("day").isin(days)).select("request_id"), "request_id", "left_anti")
