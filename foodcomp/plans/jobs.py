@@ -17,6 +17,11 @@ from foodcomp.session import ensure_checkpoint_dir
 from foodcomp.sources.tables import Tables
 
 
+def _snapshot(spark: SparkSession, base: str, root: str | None, materialize: bool = False) -> Snapshot:
+    """The snapshot published under ``root`` when given, else one derived from the raw grids."""
+    return PublishedSnapshot(spark, base, root) if root else Snapshot(spark, base, materialize=materialize)
+
+
 # -- ingest -----------------------------------------------------------------
 
 def header_tag_map(spark: SparkSession, base: str) -> DataFrame:
@@ -127,64 +132,66 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 # -- catalogue --------------------------------------------------------------
 
-def records_per_table(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.records_per_table(Snapshot(spark, base).facts)
+def records_per_table(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return catalog.records_per_table(_snapshot(spark, base, snapshot_root).facts)
 
 
-def dataset_stats(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def dataset_stats(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.dataset_stats(s.master, s.definitions, s.facts, s.layouts)
 
 
-def sample_foods(spark: SparkSession, base: str, n: int = 10, seed: int = 42) -> DataFrame:
-    return catalog.sample_foods(Snapshot(spark, base).master, n=n, seed=seed)
+def sample_foods(spark: SparkSession, base: str, n: int = 10, seed: int = 42,
+                 snapshot_root: str | None = None) -> DataFrame:
+    return catalog.sample_foods(_snapshot(spark, base, snapshot_root).master, n=n, seed=seed)
 
 
-def filter_foods(spark: SparkSession, base: str, **filters) -> DataFrame:
-    return catalog.filter_foods(Snapshot(spark, base).master, **filters)
+def filter_foods(spark: SparkSession, base: str, snapshot_root: str | None = None, **filters) -> DataFrame:
+    return catalog.filter_foods(_snapshot(spark, base, snapshot_root).master, **filters)
 
 
 def page_foods(spark: SparkSession, base: str, limit: int = 50, offset: int = 0,
-               **filters) -> DataFrame:
-    return catalog.page_foods(Snapshot(spark, base).master, limit=limit, offset=offset, **filters)
+               snapshot_root: str | None = None, **filters) -> DataFrame:
+    return catalog.page_foods(_snapshot(spark, base, snapshot_root).master, limit=limit, offset=offset, **filters)
 
 
-def list_nutrient_defs(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    return catalog.list_nutrient_defs(Snapshot(spark, base).definitions, table=table)
+def list_nutrient_defs(spark: SparkSession, base: str, table: str | None = None,
+                       snapshot_root: str | None = None) -> DataFrame:
+    return catalog.list_nutrient_defs(_snapshot(spark, base, snapshot_root).definitions, table=table)
 
 
-def food_profile(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    s = Snapshot(spark, base)
+def food_profile(spark: SparkSession, base: str, table: str | None = None, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.food_profile(s.master, s.facts, s.definitions, table=table)
 
 
-def group_counts(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.group_counts(Snapshot(spark, base).master)
+def group_counts(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return catalog.group_counts(_snapshot(spark, base, snapshot_root).master)
 
 
 def nutrient_ranking(spark: SparkSession, base: str, tag: str = "ENERC_KCAL", table: str = "main",
-                     limit: int = 20, order: str = "desc") -> DataFrame:
-    s = Snapshot(spark, base)
+                     limit: int = 20, order: str = "desc", snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.nutrient_ranking(s.master, s.facts, s.definitions, tag, table=table,
                                     limit=limit, order=order)
 
 
-def rank_all_nutrients(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    s = Snapshot(spark, base)
+def rank_all_nutrients(spark: SparkSession, base: str, k: int = 10, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.rank_all_nutrients(s.master, s.facts, s.definitions, k=k)
 
 
-def group_nutrient_means(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def group_nutrient_means(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.group_nutrient_means(s.master, s.facts)
 
 
-def nutrient_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.nutrient_value_quantiles(Snapshot(spark, base).facts)
+def nutrient_value_quantiles(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return catalog.nutrient_value_quantiles(_snapshot(spark, base, snapshot_root).facts)
 
 
-def fit_energy_factors(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def fit_energy_factors(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return catalog.fit_energy_factors(s.master, s.facts)
 
 
@@ -194,61 +201,77 @@ def explode_portions(spark: SparkSession, base: str) -> DataFrame:
     return meals.explode_portions(Tables(spark, base).meal_specs)
 
 
-def validate_portions(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def validate_portions(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return meals.validate_portions(s.t.meal_specs, s.master)
 
 
 def meal_totals(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
     """Totals of every meal in ``base``; foods and facts come from the published
     snapshot under ``snapshot_root`` when given, else from the raw grids."""
-    s = PublishedSnapshot(spark, base, snapshot_root) if snapshot_root else Snapshot(spark, base)
+    s = _snapshot(spark, base, snapshot_root)
     return meals.meal_totals(s.t.meal_specs, s.master, s.facts, s.definitions)
 
 
-def meal_key_panel(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def meal_key_panel(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return meals.meal_key_panel(s.t.meal_specs, s.master, s.facts, s.definitions)
 
 
 # -- quality ----------------------------------------------------------------
 
-def check_negative_values(spark: SparkSession, base: str, home_table_only: bool = False) -> DataFrame:
-    s = Snapshot(spark, base)
+def check_negative_values(spark: SparkSession, base: str, home_table_only: bool = False,
+                          snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.check_negative_values(s.master, s.facts, s.definitions, home_table_only)
 
 
-def check_mass_balance(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def check_mass_balance(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.check_mass_balance(s.master, s.facts)
 
 
-def check_energy_consistency(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def check_energy_consistency(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.check_energy_consistency(s.master, s.facts)
 
 
-def check_zero_energy(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def check_zero_energy(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.check_zero_energy(s.master, s.facts)
 
 
-def check_estimated_share(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_estimated_share(Snapshot(spark, base).facts)
+def check_estimated_share(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return quality.check_estimated_share(_snapshot(spark, base, snapshot_root).facts)
 
 
-def check_outliers(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def check_outliers(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.check_outliers(s.master, s.facts)
 
 
-def quality_issues(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def quality_issues(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return quality.quality_issues(s.master, s.facts, s.definitions)
 
 
-def quality_summary(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quality_summary(quality_issues(spark, base))
+def quality_summary(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return quality.quality_summary(quality_issues(spark, base, snapshot_root))
+
+
+class AuditFailed(Exception):
+    """The audit found errors. Its issue table is written all the same."""
+
+
+def audit(spark: SparkSession, base: str, out: str | None = None, snapshot_root: str | None = None) -> DataFrame:
+    """Write the issue table to ``out`` and return it; raise :class:`AuditFailed` if it holds errors."""
+    out = out or output_dir(spark, "quality_issues")
+    quality_issues(spark, base, snapshot_root).write.mode("errorifexists").parquet(out)
+    issues = spark.read.parquet(out)
+    found = quality.quality_summary(issues).first()
+    if not found["passed"]:
+        raise AuditFailed(f"{found['errors']} errors, listed in {out}")
+    return issues
 
 
 # -- metering ---------------------------------------------------------------
@@ -290,52 +313,52 @@ def key_activity_audit(spark: SparkSession, base: str) -> DataFrame:
 
 # -- search -----------------------------------------------------------------
 
-def name_variants(spark: SparkSession, base: str) -> DataFrame:
-    return search.name_variants(Snapshot(spark, base).master)
+def name_variants(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return search.name_variants(_snapshot(spark, base, snapshot_root).master)
 
 
-def synonym_aliases(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base)
+def synonym_aliases(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
     return search.synonym_aliases(s.term_matches, s.synonyms)
 
 
-def compound_aliases(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def compound_aliases(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.compound_aliases(s.term_matches, s.synonyms)
 
 
-def build_aliases(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def build_aliases(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.build_aliases(s.master, s.term_matches, s.synonyms)
 
 
-def alias_stats(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def alias_stats(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.alias_stats(s.aliases, s.master)
 
 
-def search_tokens(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def search_tokens(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.search_tokens(s.master, s.aliases)
 
 
-def keyword_search(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def keyword_search(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.keyword_search(s.t.search_queries, s.master)
 
 
-def token_search(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def token_search(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.token_search(s.t.search_queries, s.postings)
 
 
-def alias_search(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def alias_search(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.alias_search(s.t.search_queries, s.aliases)
 
 
-def fallback_search(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def fallback_search(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.fallback_search(s.t.search_queries, s.postings, s.aliases)
 
 
@@ -343,12 +366,12 @@ def _hybrid(s: Snapshot) -> DataFrame:
     return search.hybrid_search(s.t.search_queries, s.master, s.postings, s.aliases)
 
 
-def hybrid_search(spark: SparkSession, base: str) -> DataFrame:
-    return _hybrid(Snapshot(spark, base, materialize=True))
+def hybrid_search(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    return _hybrid(_snapshot(spark, base, snapshot_root, materialize=True))
 
 
-def unanswered_queries(spark: SparkSession, base: str) -> DataFrame:
-    s = Snapshot(spark, base, materialize=True)
+def unanswered_queries(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
     return search.unanswered_queries(s.t.search_queries, _hybrid(s))
 
 
@@ -376,12 +399,13 @@ def jsonl_export(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 def dictionary_json_io(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write each main workbook's merged header as a column dictionary document,
-    plus definitions and source metadata arrays, and read the dictionaries back."""
+    plus definitions, nutrient master and source metadata arrays, and read the dictionaries back."""
     out = out or output_dir(spark, "dictionaries")
     s = Snapshot(spark, base)
     headers = ingest.header_merge(s.sheet_rows, s.layouts)
     exports.write_dictionaries(headers, f"{out}/columns")
     exports.write_json_array(s.definitions, f"{out}/nutrient_defs")
+    exports.write_json_array(ingest.expand_nutrient_master(s.labels, s.suffixes, s.layouts), f"{out}/nutrient_master")
     exports.write_json_array(s.layouts.withColumn("key_cols", F.to_json("key_cols")),
                              f"{out}/sources")
     return exports.read_dictionaries(spark, f"{out}/columns")

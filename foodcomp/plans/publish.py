@@ -17,9 +17,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foodcomp.operators import ingest, search
 from foodcomp.plans.snapshot import Snapshot
+from foodcomp.session import ensure_checkpoint_dir
 
 CORE_TABLES = ("tables", "foods", "nutrient_defs", "food_nutrients")
+SIDE_TABLES = ("food_aliases", "search_tokens", "rejects")
 
 
 def new_run_id() -> str:
@@ -28,8 +31,8 @@ def new_run_id() -> str:
 
 
 def publish_snapshot(snap: Snapshot, root: str, run_id: str | None = None) -> str:
-    """Write tables, foods, nutrient_defs, food_nutrients and the rejected foods of
-    ``snap`` as one snapshot under ``root``; return the run id."""
+    """Write tables, foods, nutrient_defs, food_nutrients, the search tables and all
+    rejected input of ``snap`` as one snapshot under ``root``; return the run id."""
     run_id = run_id or new_run_id()
     base = f"{root.rstrip('/')}/runs/{run_id}"
     snap.tables.write.mode("errorifexists").parquet(f"{base}/tables")
@@ -37,16 +40,26 @@ def publish_snapshot(snap: Snapshot, root: str, run_id: str | None = None) -> st
     snap.definitions.write.mode("errorifexists").parquet(f"{base}/nutrient_defs")
     (snap.facts.sortWithinPartitions("table_id", "food_number", "tag")
      .write.mode("errorifexists").partitionBy("table_id").parquet(f"{base}/food_nutrients"))
-    snap.winners.where(F.col("food_name").isNull()).select(
-        "food_number", "path", "row_idx", "index_number", "group_code").write.mode(
-        "errorifexists").parquet(f"{base}/rejected_foods")
-    log = snap.spark.createDataFrame(
+    ingest.ingest_rejects(snap.sheet_rows, snap.layouts, snap.food_groups).write.mode(
+        "errorifexists").parquet(f"{base}/rejects")
+    publish_search_tables(snap, base)
+    log =snap.spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, published_at timestamp_ntz")
     log.write.mode("append").parquet(f"{root.rstrip('/')}/published")
     return run_id
 
 
+def publish_search_tables(snap: Snapshot, base: str) -> None:
+    """Write the aliases and the token index of the foods already written under ``base``."""
+    ensure_checkpoint_dir(snap.spark)
+    foods = snap.spark.read.parquet(f"{base}/foods")
+    matches = search.term_matches(foods, snap.synonyms).checkpoint()
+    search.build_aliases(foods, matches, snap.synonyms).write.mode("errorifexists").parquet(f"{base}/food_aliases")
+    aliases = snap.spark.read.parquet(f"{base}/food_aliases")
+    search.search_tokens(foods, aliases).write.mode("errorifexists").parquet(f"{base}/search_tokens")
+
+
 def latest_run(spark: SparkSession, root: str) -> str:
     """Id of the most recently published run (one small aggregate)."""
     row = spark.read.parquet(f"{root.rstrip('/')}/published").agg(
@@ -60,6 +73,4 @@ def read_snapshot(spark: SparkSession, root: str, run_id: str | None = None) ->
     """The published tables of ``run_id`` (default: the latest)."""
     run_id = run_id or latest_run(spark, root)
     base = f"{root.rstrip('/')}/runs/{run_id}"
-    out = {name: spark.read.parquet(f"{base}/{name}") for name in CORE_TABLES}
-    out["rejected_foods"] = spark.read.parquet(f"{base}/rejected_foods")
-    return out
+    return {name: spark.read.parquet(f"{base}/{name}") for name in (*CORE_TABLES, *SIDE_TABLES)}

@@ -96,7 +96,7 @@ class Snapshot:
 
 
 class PublishedSnapshot(Snapshot):
-    """A snapshot whose foods, facts and definitions are read from a published run
+    """A snapshot whose foods, facts, definitions, aliases and tokens are read from a published run
     (see :mod:`foodcomp.plans.publish`) instead of being derived from the raw
     grids; request inputs (meals, queries, logs) still come from ``base``.
 
@@ -119,3 +119,11 @@ class PublishedSnapshot(Snapshot):
     @cached_property
     def definitions(self) -> DataFrame:
         return self._published["nutrient_defs"]
+
+    @cached_property
+    def aliases(self) -> DataFrame:
+        return self._published["food_aliases"]
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self._published["search_tokens"]

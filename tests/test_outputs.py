@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from contextlib import nullcontext
 
+import pytest
 from pyspark.sql import functions as F
 
-from foodcomp.operators import ingest, metering
+from foodcomp.operators import ingest, metering, quality
 from foodcomp.plans import exports, jobs, publish
 from foodcomp.plans.snapshot import Snapshot
 from foodcomp.sources.tables import Tables
@@ -86,9 +89,17 @@ def test_every_named_job_builds(spark, sf0001):
         assert getattr(jobs, name)(spark, sf0001).count() >= 0
 
 
-def test_meal_totals_on_published_snapshot_equal_raw(spark, sf001):
+def test_jobs_on_published_snapshot_equal_raw(spark, sf001):
     root = _fresh()
     publish.publish_snapshot(Snapshot(spark, sf001), root)
-    served = jobs.meal_totals(spark, sf001, snapshot_root=root)
-    raw = jobs.meal_totals(spark, sf001)
-    assert served.exceptAll(raw).count() == 0 and raw.exceptAll(served).count() == 0
+    for job in (jobs.meal_totals, jobs.food_profile, jobs.hybrid_search, jobs.quality_issues):
+        served, raw = job(spark, sf001, snapshot_root=root), job(spark, sf001)
+        assert Counter(map(str, served.collect())) == Counter(map(str, raw.collect())), job.__name__
+    rejects = publish.read_snapshot(spark, root)["rejects"]
+    assert Counter(map(str, rejects.collect())) == Counter(map(str, jobs.ingest_rejects(spark, sf001).collect()))
+
+    out = os.path.join(root, "issues")
+    errors = jobs.quality_summary(spark, sf001, snapshot_root=root).first()["errors"]
+    with pytest.raises(jobs.AuditFailed) if errors else nullcontext():
+        jobs.audit(spark, sf001, out=out, snapshot_root=root)
+    assert quality.quality_summary(spark.read.parquet(out)).first()["errors"] == errors
