@@ -3,8 +3,9 @@
 A linked document has few n-grams of its own, which a fixed quarter of all n-grams
 shows already; most documents leave there. N-grams that the same documents hold are
 merged into one weighted element. The elements have one global order, rare ones first,
-and each set is stored in it. Sets that share an element early in that order meet in a
-task, which puts them in a prefix tree and searches it for each set: overlap is counted
+and each set is stored in it. Sets that share an element early in that order meet: first
+as short sketches, which show most that have no similar set there, then those that are
+left in full. A task puts them in a prefix tree and searches it for each set: overlap is counted
 once for all sets below a node, and subtrees whose remaining length cannot reach the
 similarity are left out."""
 
@@ -52,15 +53,70 @@ def summaries(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, n long, m1 long, m2 long, sample array<long>")
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit for each remainder of the n-grams' codes: whether an odd number of them has it.
+
+    Two sketches differ in no more bits than their sets differ in n-grams. The number of
+    bits is a power of two that grows with the set."""
+    bits = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def folded(words: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set would have in ``size`` words."""
+    while len(words) > size:
+        words = words[: len(words) // 2] ^ words[len(words) // 2 :]
+    return words
+
+
 def whole_sets(rows: DataFrame, size: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngrams(t, size) for t in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *marks(sets), lists([s.view(np.int64) for s in sets], pa.int64())],
-                names=["doc_id", "m1", "m2", "grams"])
+                [batch.column(0), *marks(sets), pa.array(map(len, sets), pa.int64()), lists([sketch(s).view(np.int64) for s in sets], pa.int64()),
+                 lists([s.view(np.int64) for s in sets], pa.int64())],
+                names=["doc_id", "m1", "m2", "n", "sketch", "grams"])
+
+    return rows.mapInArrow(read, "doc_id long, m1 long, m2 long, n long, sketch array<long>, grams array<long>")
+
+
+def needed(n, other, percent: int):
+    """The least overlap of two sets of these sizes that makes them similar."""
+    return -(-percent * (n + other) // (100 + percent))
 
-    return rows.mapInArrow(read, "doc_id long, m1 long, m2 long, grams array<long>")
+
+def may_link(sizes: np.ndarray, groups: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets, by ascending size, have one of another group here that their sketches allow to be similar."""
+    found = np.zeros(len(sizes), bool)
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for width, places in groupby(range(len(sizes)), lambda i: len(sketches[i])):
+        places = list(places)
+        start = places[0]
+        short = np.stack([folded(s, width) for s in sketches[start : ends[places[-1]]]])
+        for i in places:
+            others = i + 1 + np.flatnonzero((groups[i + 1 : ends[i]] != groups[i]) & ~(found[i] & found[i + 1 : ends[i]]))
+            if len(others):
+                differ = np.bitwise_count(short[i - start] ^ short[others - start]).sum(axis=1, dtype=np.int64)
+                both = sizes[i] + sizes[others]
+                near = others[differ <= both - 2 * needed(sizes[i], sizes[others], percent)]
+                found[near] = True
+                found[i] |= len(near) > 0
+    return found
+
+
+def with_partners(keys: DataFrame, percent: int) -> DataFrame:
+    """The rows of (gram, i, j, docs, doc, at, n, group, sketch) whose set may be similar to one of another group that it meets."""
+
+    def check(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n").combine_chunks()
+        sketches = table.column("sketch").combine_chunks()
+        words, ends = sketches.values.to_numpy().view(np.uint64), sketches.offsets.to_numpy()
+        kept = may_link(table.column("n").to_numpy(), table.column("group").to_numpy(), [words[a:b] for a, b in zip(ends, ends[1:])], percent)
+        return table.select(["gram", "i", "j", "docs", "doc", "at"]).filter(pa.array(kept))
+
+    return keys.groupBy("gram", "i", "j").applyInArrow(check, "gram long, i int, j int, docs long, doc long, at int")
 
 
 class Node:
@@ -76,7 +132,7 @@ class Node:
 
 
 class PrefixTree:
-    """Sets as ordered, weighted elements. ``add`` links a set with those in the tree.
+    """Sets as ordered, weighted elements. ``add`` joins a set's group with those of similar sets in the tree.
 
     Sets that links already join count as one group: a subtree that holds only sets of
     the searching set's own group is left out, since it can join nothing new."""
@@ -91,19 +147,14 @@ class PrefixTree:
             up[doc] = doc = up[up[doc]]
         return doc
 
-    def needed(self, n: int, other: int) -> int:
-        """The least overlap of two sets of these sizes that makes them similar."""
-        return -(-self.percent * (n + other) // (100 + self.percent))
-
-    def add(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> Iterator[int]:
-        """Yield one linked set for each group that the set joins, then store it."""
+    def add(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> None:
         if doc in self.up:
             return
         self.up[doc] = doc
-        yield from self.search(doc, n, items, weights)
+        self.search(doc, n, items, weights)
         self.insert(doc, n, items, weights)
 
-    def search(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> Iterator[int]:
+    def search(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> None:
         order = np.argsort(items)
         known, left = items[order], int(weights.sum()) - np.cumsum(weights)
         stack = [(self.root, 0, int(weights.sum()))]
@@ -111,16 +162,15 @@ class PrefixTree:
             node, overlap, rest = stack.pop()
             if node.one is None or (not node.mixed and self.group(node.one) == self.group(doc)):
                 continue
-            if overlap + min(rest, node.longest) < self.needed(n, node.fewest):
+            if overlap + min(rest, node.longest) < needed(n, node.fewest, self.percent):
                 continue
             at = np.minimum(np.searchsorted(known, node.items), len(known) - 1)
             shared = order[at[known[at] == node.items]]
             if len(shared):
                 overlap, rest = overlap + int(weights[shared].sum()), int(left[shared[-1]])
             for other, size in node.members:
-                if overlap >= self.needed(n, size) and self.group(other) != self.group(doc):
+                if overlap >= needed(n, size, self.percent) and self.group(other) != self.group(doc):
                     self.up[self.group(other)] = self.group(doc)
-                    yield other
             stack += [(child, overlap, rest) for child in node.below.values()]
 
     def insert(self, doc: int, n: int, items: np.ndarray, weights: np.ndarray) -> None:
@@ -158,7 +208,7 @@ class PrefixTree:
 
 
 def tree_links(placed: DataFrame, percent: int) -> DataFrame:
-    """(a, b) that join all sets which links join among those with the same ``key``."""
+    """(a, b): each set a that links join to others with the same ``key``, and the set b that stands for all of them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -170,7 +220,9 @@ def tree_links(placed: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(rows(batches), lambda r: r[0]):
             tree = PrefixTree(percent)
-            found = [(doc, other) for _, doc, n, items, weights in group for other in tree.add(doc, n, items, weights)]
+            for _, doc, n, items, weights in group:
+                tree.add(doc, n, items, weights)
+            found = [(doc, tree.group(doc)) for doc in tree.up if tree.group(doc) != doc]
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -206,14 +258,14 @@ def early_elements(ordered: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of (doc, grams), enough to join all that are similar."""
+    """Links (a, b) between the sets of (doc, n, sketch, grams), enough to join all that are similar."""
     grams = sets.select("doc", F.explode("grams").alias("gram"))
     holders = [F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc")).alias("x1"), F.bit_xor(F.xxhash64(F.lit(1), "doc")).alias("x2")]
     common = grams.groupBy("gram").agg(*holders).where("docs > 1")
     elements = common.groupBy("docs", "x1", "x2").agg(F.min("gram").alias("gram"), F.count("*").cast("int").alias("weight"))
     held = grams.join(elements.select("gram", "docs", "weight"), "gram")
     ordered = stored(held.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("docs", "gram", "weight"))).alias("items"))
-                     .join(sets.select("doc", F.size("grams").cast("long").alias("n")), "doc"), "ordered")
+                     .join(sets.select("doc", "n"), "doc"), "ordered")
     early = stored(early_elements(ordered, percent), "early")
     # where the same sets would meet at several elements, the first is enough
     meetings = (early.withColumnRenamed("docs", "order").groupBy("order", "gram").agg(*holders).where("docs > 1")
@@ -221,12 +273,22 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("docs") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
     keys = (early.select("doc", "at", "gram").join(meetings, "gram")
-            .select("doc", "at", "gram", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-            .select("doc", "at", F.struct("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key")))
-    tail = F.slice("items", F.col("at") + 1, F.size("items"))
-    placed = (keys.join(ordered, "doc").select("key", "doc", "n", tail.alias("tail"))
-              .select("key", "doc", "n", F.col("tail.gram").alias("items"), F.col("tail.weight").alias("weights")))
-    return tree_links(placed, percent)
+            .select("doc", "at", "gram", "docs", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .select("doc", "at", "gram", "docs", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def links(keys: DataFrame) -> DataFrame:
+        tail = F.slice("items", F.col("at") + 1, F.size("items"))
+        placed = (keys.join(ordered, "doc").select(F.struct("gram", "i", "j").alias("key"), "doc", "n", tail.alias("tail"))
+                  .select("key", "doc", "n", F.col("tail.gram").alias("items"), F.col("tail.weight").alias("weights")))
+        return stored(tree_links(placed, percent), "links")
+
+    short = sets.select("doc", "n", "sketch")
+    keys = stored(with_partners(keys.join(short, "doc").withColumn("group", F.col("doc")), percent), "meetings")
+    # similar sets mostly meet many times: join them where most sets meet, then look only for links between the groups
+    widest = F.max(F.struct("docs", F.expr("i = j").alias("own"), "gram", "i", "j", "at")).alias("widest")
+    first = links(keys.groupBy("doc").agg(widest).select("doc", "widest.*"))
+    groups = short.join(first.select(F.col("a").alias("doc"), "b"), "doc", "left").withColumn("group", F.coalesce("b", "doc")).drop("b")
+    return first.union(links(with_partners(keys.join(groups, "doc"), percent)))
 
 
 def group_similar(documents: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,7 +313,7 @@ def group_similar(documents: DataFrame, size: int = 4, percent: int = 85, doc_id
     found = whole_sets(rows.join(likely.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), size)
     # one id may hold several texts; the marks pick the one that stands for its class
     sets = stored(found.join(likely, ["m1", "m2"]).where("doc_id = doc").dropDuplicates(["m1", "m2"])
-                  .select(F.xxhash64("m1", "m2").alias("doc"), "grams"), "candidates")
+                  .select(F.xxhash64("m1", "m2").alias("doc"), "n", "sketch", "grams"), "candidates")
     joined = components(similar_sets(sets, percent))
     named_classes = classes.withColumn("node", F.xxhash64("m1", "m2")).join(joined, "node", "left")
     # links of documents with one id, too, go through that id

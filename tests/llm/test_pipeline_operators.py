@@ -185,3 +185,15 @@ def test_mixture_epochs_and_odd_rows(odd_texts):
     assert {r.epochs for r in everything.collect()} == {3}
     nothing = mixing.mix(odd_texts, [F.col("lang")], [F.lit(None)], F.col("tokens"))
     assert nothing.count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 60, 300, 5000])
+def test_sketches_never_hide_a_similar_set(size):
+    rng = np.random.default_rng(size)
+    base = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+    for lost in range(0, size, max(1, size // 40)):
+        other = base[lost:]
+        n, both = np.array([len(other), size]), [ngram_join.sketch(other), ngram_join.sketch(base)]
+        if 100 * len(other) >= 85 * size:
+            assert ngram_join.may_link(n, np.array([1, 2]), both, 85).all()
+        assert not ngram_join.may_link(n, np.array([1, 1]), both, 85).any()
