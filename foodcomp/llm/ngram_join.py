@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from foodcomp.llm.bloom import in_filter
 from foodcomp.llm.common import lists, shingle_codes, stored, texts, word_codes
 from foodcomp.llm.components import components
 
@@ -27,6 +28,8 @@ from foodcomp.llm.components import components
 SAMPLE = 4
 #: Sets that share an element meet in blocks of about this many.
 BLOCK = 4096
+#: Size of the filter of ids whose whole sets are read; a fuller one only lets more sets through to an exact join.
+FILTER_BITS = 1 << 27
 
 
 def ngrams(text: bytes, size: int) -> np.ndarray:
@@ -70,16 +73,29 @@ def folded(words: np.ndarray, size: int) -> np.ndarray:
     return words
 
 
-def whole_sets(rows: DataFrame, size: int) -> DataFrame:
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` packed bits, of which each ``doc`` sets the one that its hash names."""
+    bit = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts.toLocalIterator():  # FILTER_BITS in all, whatever the corpus's size
+        out[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return out.reshape(-1)
+
+
+def whole_sets(rows: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """The sets of all documents whose id is in the filter ``wanted``."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(in_filter(wanted, batch.column(2).to_numpy().view(np.uint64))))
             sets = [ngrams(t, size) for t in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *marks(sets), pa.array(map(len, sets), pa.int64()), lists([sketch(s).view(np.int64) for s in sets], pa.int64()),
                  lists([s.view(np.int64) for s in sets], pa.int64())],
                 names=["doc_id", "m1", "m2", "n", "sketch", "grams"])
 
-    return rows.mapInArrow(read, "doc_id long, m1 long, m2 long, n long, sketch array<long>, grams array<long>")
+    return rows.withColumn("code", F.xxhash64("doc_id")).mapInArrow(read, "doc_id long, m1 long, m2 long, n long, sketch array<long>, grams array<long>")
 
 
 def needed(n, other, percent: int):
@@ -304,18 +320,17 @@ def group_similar(documents: DataFrame, size: int = 4, percent: int = 85, doc_id
     known = stored(summaries(rows, size), "sets")
     named = known.where("n > 0 and doc_id is not null")
     classes = stored(named.groupBy("m1", "m2").agg(F.min("doc_id").alias("doc"), F.min("n").alias("n")), "classes")
-    holders = (named.select("m1", "m2", F.explode("sample").alias("gram")).groupBy("gram")
-               .agg(F.min("m1").alias("m1"), F.max("m1").alias("o1"), F.min("m2").alias("m2"), F.max("m2").alias("o2")))
-    alone = holders.where("m1 = o1 and m2 = o2").groupBy("m1", "m2").agg(F.count("*").alias("alone"))
-    likely = (classes.join(alone, ["m1", "m2"], "left")
+    node = F.xxhash64("m1", "m2").alias("node")
+    holders = named.select(node, F.explode("sample").alias("gram")).groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("other"))
+    alone = holders.where("node = other").groupBy("node").agg(F.count("*").alias("alone"))
+    likely = (classes.withColumn("node", node).join(alone, "node", "left")
               .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).select("m1", "m2", "doc"))
     likely = stored(likely, "likely")
-    found = whole_sets(rows.join(likely.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), size)
     # one id may hold several texts; the marks pick the one that stands for its class
-    sets = stored(found.join(likely, ["m1", "m2"]).where("doc_id = doc").dropDuplicates(["m1", "m2"])
-                  .select(F.xxhash64("m1", "m2").alias("doc"), "n", "sketch", "grams"), "candidates")
+    found = whole_sets(rows, size, id_filter(likely)).withColumnRenamed("doc_id", "doc").dropDuplicates(["doc", "m1", "m2"])
+    sets = stored(found.join(likely, ["doc", "m1", "m2"]).select(node.alias("doc"), "n", "sketch", "grams"), "candidates")
     joined = components(similar_sets(sets, percent))
-    named_classes = classes.withColumn("node", F.xxhash64("m1", "m2")).join(joined, "node", "left")
+    named_classes = classes.withColumn("node", node).join(joined, "node", "left")
     # links of documents with one id, too, go through that id
     smallest = named_classes.groupBy("component").agg(F.min("doc").alias("least")).where("component is not null")
     final = named_classes.join(smallest, "component", "left").select("m1", "m2", F.coalesce("least", "doc").alias("component_id"))
