@@ -1,12 +1,16 @@
 """Quality rules for documents, sharpened by the record of their host.
 
-Every document is measured by itself. The failures of all documents of a host
-give its failure rate, which a beta prior fitted to all hosts shrinks, so that
-a host with few documents is judged mostly by the corpus. In a host that fails
-as a whole, a document must also pass the strict rules."""
+Every document is measured by itself. For each rule, the failures of all documents
+of a host give its failure rate, which a beta prior fitted to all hosts shrinks, so
+that a host with few documents is judged mostly by the corpus. The more often a host
+fails a rule, the closer that rule's limit comes to its strict value. In a host that
+fails as a whole, all rules are strict."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,7 @@ CONTINUATION = bytes(range(0x80, 0xC0))
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+RULES = ("symbols", "lines", "repeats")
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -56,32 +61,45 @@ def base_failure(m: Column, min_words: int = 20, max_repeat_pct: int = 30) -> Co
     return (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_pct * m["n_words"])
 
 
-def strict_failure(m: Column) -> Column:
-    """What a failing host must not show: symbols for every fifth word, five repeated
-    lines, a tenth of the words repeated, or words of unlikely average length."""
-    return ((5 * m["n_symbols"] > m["n_words"]) | (m["n_dup_lines"] >= 5)
-            | (10 * m["n_repeat_words"] > m["n_words"])
-            | (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"]))
+def failures(m: Column, strictness: dict[str, Column | float]) -> dict[str, Column]:
+    """What fails each rule, whose limit lies between an ordinary one, at a strictness of 0,
+    and a strict one, at 1: symbols for every fourth or fifth word; five repeated lines, and
+    ordinarily one more for every ten words; three tenths or one tenth of the words repeated."""
+    n = m["n_words"]
+    return {"symbols": 20 * m["n_symbols"] > n * (5 - F.lit(strictness["symbols"])),
+            "lines": 10 * (m["n_dup_lines"] - 4) > n * (1 - F.lit(strictness["lines"])),
+            "repeats": 10 * m["n_repeat_words"] > n * (3 - 2 * F.lit(strictness["repeats"]))}
+
 
+def odd_lengths(m: Column) -> Column:
+    """Words of unlikely average length. Scripts without spaces have them in every text,
+    so they don't count towards a host's failures."""
+    return (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"])
 
-def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
-    """(host, n_docs, n_failed, rate): failure rates shrunk by an empirical beta prior.
+
+def host_rates(judged: DataFrame, host: str, failed: list[str]) -> DataFrame:
+    """(host, n_docs, and for each column of ``failed`` its rate): failure rates shrunk by
+    an empirical beta prior.
 
     The prior's mean is the corpus's failure rate. Its weight follows from how much
     hosts differ beyond chance (method of moments) and lies between 1 and 1,000
     documents; with a single host or none that differ, it is 1,000."""
-    hosts = judged.groupBy(host).agg(F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed"))
-    n, k = F.col("n_docs"), F.col("n_failed")
-    prior = hosts.agg(F.sum("n_docs").alias("n"), F.sum("n_failed").alias("k"), F.count("*").alias("hosts"),
-                      F.sum(n * n).alias("n2"), F.sum(k * k / n).alias("kk"))
-    mean = F.col("k") / F.col("n")
-    chance = mean * (1 - mean)
-    spread = F.col("kk") - F.col("n") * mean * mean
-    between = F.try_divide(spread - (F.col("hosts") - 1) * chance, F.col("n") - F.col("n2") / F.col("n"))
-    weight = F.when(between > 0, F.least(F.lit(1000.0), F.greatest(F.lit(1.0), chance / between - 1))).otherwise(1000.0)
-    prior = prior.select(mean.alias("_mean"), weight.alias("_weight"))
-    return hosts.join(F.broadcast(prior)).select(  # the prior is one row
-        host, "n_docs", "n_failed", ((k + F.col("_mean") * F.col("_weight")) / (n + F.col("_weight"))).alias("rate"))
+    hosts = judged.groupBy(host).agg(F.count("*").alias("n_docs"), *[F.sum(F.col(f).cast("long")).alias(f) for f in failed])
+    n = F.col("n_docs")
+    sums = hosts.agg(F.sum("n_docs").alias("n"), F.count("*").alias("hosts"), F.sum(n * n).alias("n2"),
+                     *[F.sum(f).alias(f"k_{f}") for f in failed], *[F.sum(F.col(f) * F.col(f) / n).alias(f"kk_{f}") for f in failed])
+
+    def prior(f: str) -> list[Column]:
+        mean = F.col(f"k_{f}") / F.col("n")
+        chance = mean * (1 - mean)
+        spread = F.col(f"kk_{f}") - F.col("n") * mean * mean
+        between = F.try_divide(spread - (F.col("hosts") - 1) * chance, F.col("n") - F.col("n2") / F.col("n"))
+        weight = F.when(between > 0, F.least(F.lit(1000.0), F.greatest(F.lit(1.0), chance / between - 1))).otherwise(1000.0)
+        return [mean.alias(f"mean_{f}"), weight.alias(f"weight_{f}")]
+
+    priors = sums.select(*[c for f in failed for c in prior(f)])
+    return hosts.join(F.broadcast(priors)).select(  # the priors are one row
+        host, "n_docs", *[((F.col(f) + F.col(f"mean_{f}") * F.col(f"weight_{f}")) / (n + F.col(f"weight_{f}"))).alias(f) for f in failed])
 
 
 def judge(documents: DataFrame, text: str = "text", host: str = "source", max_host_rate: float = 0.5,
@@ -89,19 +107,27 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", max_ho
     """``documents`` and one more column, named by ``into``: a struct of the measures of
     ``text``, ``base_failed``, ``host_rate`` and ``kept``.
 
-    A document is kept unless it fails the base rules, or its host's shrunk failure
-    rate exceeds ``max_host_rate`` and it fails the strict rules too. A null or empty
+    A document is kept unless it fails the base rules or one of :func:`failures`. A rule's
+    strictness grows with the host's shrunk rate of documents beyond its strict limit, up to
+    1 at ``max_host_rate``. ``host_rate`` is the rate of documents that fail the base rules or
+    any strict limit; where it exceeds ``max_host_rate``, all rules are strict, and words of
+    odd length fail too. A null or empty
     text has no words and fails. Documents without a host are judged as one host.
     Repeated rows are judged alike. Columns of the input stay, whatever their names;
     only one with the name ``into`` is replaced."""
     m, key = free_name(documents, "_measures"), free_name(documents, "_host")
     measured = documents.withColumn(m, measures(F.col(text)))
-    failures = measured.select(F.col(host).alias("_key"), base_failure(F.col(m)).alias("_failed"))
-    rates = host_rates(failures, "_key", "_failed").select(F.col("_key").alias(key), F.struct("rate").alias(key + "r"))
-    judged = measured.join(rates, documents[host].eqNullSafe(rates[key]), "left")
     base = base_failure(F.col(m))
-    rate = F.col(key + "r")["rate"]
-    kept = ~base & ~((rate > max_host_rate) & strict_failure(F.col(m)))
+    strict = failures(F.col(m), dict.fromkeys(RULES, 1))
+    failed = measured.select(F.col(host).alias("_key"), reduce(or_, strict.values(), base).alias("any"),
+                             *[c.alias(rule) for rule, c in strict.items()])
+    rates = host_rates(failed, "_key", ["any", *RULES]).select(F.col("_key").alias(key), F.struct("any", *RULES).alias(key + "r"))
+    judged = measured.join(rates, documents[host].eqNullSafe(rates[key]), "left")
+    rate = F.col(key + "r")["any"]
+    bad_host = rate > max_host_rate
+    strictness = {rule: F.when(bad_host | (F.col(key + "r")[rule] >= max_host_rate), 1.0)
+                  .otherwise(F.col(key + "r")[rule] / max_host_rate) for rule in RULES}
+    kept = ~reduce(or_, failures(F.col(m), strictness).values(), base | (bad_host & odd_lengths(F.col(m))))
     verdict = F.struct(*[F.col(m)[x].alias(x) for x in MEASURES], base.alias("base_failed"),
                        rate.alias("host_rate"), kept.alias("kept"))
     return judged.withColumn(into, verdict).drop(m, key, key + "r")

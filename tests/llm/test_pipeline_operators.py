@@ -132,7 +132,18 @@ def test_a_failing_host_is_judged_strictly(spark):
     rows = [("bad", "junk")] * 90 + [("bad", noisy)] * 5 + [("bad", good)] * 5 + [("new", "junk"), ("new", noisy)] + [("fine", good)] * 99 + [("fine", noisy)]
     table = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
     kept = Counter((r.source, r.text) for r in quality.keep_good(table).collect())
-    assert kept == {("bad", good): 5, ("new", noisy): 1, ("fine", good): 99, ("fine", noisy): 1}
+    assert kept == {("bad", good): 5, ("fine", good): 99}
+
+
+def test_the_rate_of_a_host_sets_its_limits(spark):
+    """Invented hosts: one is full of texts with many symbols, the other has one of each kind."""
+    words = [f"w{i}" for i in range(90)]
+    good, tagged = " ".join(words), " ".join(["#" * 20, *words])  # 20 symbols in 91 words
+    junk, echo = " ".join(["#" * 45, *words]), " ".join(words + words[:10])  # a fifth of the words in repeated runs
+    rows = [("tags", tagged)] * 80 + [("tags", good)] * 20 + [("fine", good)] * 97 + [("fine", t) for t in (tagged, junk, echo)]
+    table = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    kept = Counter((r.source, r.text) for r in quality.keep_good(table).collect())
+    assert kept == {("tags", good): 20, ("fine", good): 97, ("fine", tagged): 1, ("fine", echo): 1}
 
 
 def test_packed_pieces_hold_all_ids(documents, odd_texts, vocabulary):
