@@ -25,14 +25,17 @@ GROUPS = 1024
 #: Byte-level vocabularies write a byte without a printable Latin-1 character as one from U+0100 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 LAST_LATIN = "\u024f"
+#: UTF-8 writes Latin letters with smaller bytes than this, and combining marks with a larger one.
+PAST_LATIN = 0xCA
 
 
 class WordIds(dict):
     """The ids of each word as little-endian 32-bit bytes.
 
     White space ends every token of the vocabulary, so a text's ids are those of its
-    words, one after another. Letter case does not count, and a full stop or comma after a
-    letter is a token of its own. Words recur; each is encoded once, and the table is
+    words, one after another. The case of ASCII letters does not count, except in special
+    tokens such as ``<|endoftext|>`` and before combining marks. A full stop or comma after
+    a letter is a token of its own. Words recur; each is encoded once, and the table is
     emptied at ``limit`` words to bound its memory."""
 
     def __init__(self, vocabulary: str, limit: int = 300_000):
@@ -43,7 +46,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        plain = word.lower()
+        plain = word.lower() if (word.isascii() or max(word) < PAST_LATIN) and b"<|" not in word else word
         if plain != word:
             out = self[plain]
         elif word[-1:] in (b".", b",") and word[-2:-1].isalpha():

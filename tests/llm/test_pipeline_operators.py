@@ -165,6 +165,13 @@ def test_packed_pieces_hold_all_ids(documents, odd_texts, vocabulary):
         assert len(sequences) <= -(-large // capacity) * 1.05 + 1
 
 
+def test_letter_case_counts_in_special_tokens_and_before_marks(vocabulary):
+    """Invented words, each with the ids that the tokenizer gives it."""
+    tokenizer, ids_of = Tokenizer.from_str(vocabulary), packing.WordIds(vocabulary)
+    for word in ["<|ENDOFTEXT|>", "<|endoftext|>", "a<|EndOfText|>B.", "J\u030c", "aJ\u030cB,", "H\u0331.", "Word", "WORD.", "Caf\u00e9", "\u00c9COLE", "A<|B", "X.<|"]:
+        assert np.frombuffer(ids_of[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 @pytest.mark.parametrize("capacity", [10, 64, 4096])
 def test_plan_places_every_length(capacity):
     draw = np.random.default_rng(capacity)
