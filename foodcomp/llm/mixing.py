@@ -4,7 +4,8 @@ The tree's levels are columns, such as domain, language and source. A budget of
 tokens is shared among a node's children by weight. A child that has too little text
 gives its surplus to its siblings; only what they cannot take is left to its parent's
 siblings. A leaf spends its budget on whole epochs and then on a prefix of one more,
-each in an order of its own that the seed fixes."""
+each in an order of its own that the seed fixes. Documents too long for the rest of the
+budget come last in that order, so that they don't shut out others."""
 
 from __future__ import annotations
 
@@ -65,9 +66,12 @@ def mix(documents: DataFrame, levels: list[Column], weights: list[Column], budge
 
     ``levels`` are the tree's columns from the top, ``weights`` and ``budget`` are those of
     :func:`leaf_budgets`; the column ``tokens`` in them counts words. The last epoch of a
-    leaf ends before the first document that would exceed the budget. Null is a level value
+    leaf ends before or after the document that crosses the budget, whichever is closer to it.
+    Null is a level value
     like any other. Documents without words take no budget: they go with a prefix that
-    passes them, and a leaf without any words gives nothing. Rows with the same id share their place and are taken together."""
+    passes them, and a leaf without any words gives nothing.
+    Rows with the same id share their place and are taken together, unless only some of them
+    are too long for the rest of the budget."""
     tokens, row = free_name(documents, "_tokens"), free_name(documents, "_leaf")
     names = [f"level_{i}" for i in range(len(levels))]
     counted = documents.withColumn(tokens, word_count(F.col(text)))
@@ -81,12 +85,13 @@ def mix(documents: DataFrame, levels: list[Column], weights: list[Column], budge
     def same(a: str, b: str) -> list[Column]:
         return [F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in names]
 
-    def place(whole_epochs: Column, key: Column) -> Column:
-        return F.xxhash64(F.lit(seed), whole_epochs, key)
+    def place(whole_epochs: Column, key: Column, too_long: Column) -> Column:
+        half = F.lit(1 << 62)  # negative places for what fits, the others for what is too long
+        return F.shiftright(F.xxhash64(F.lit(seed), whole_epochs, key), 1) + F.when(too_long, half).otherwise(-half)
 
     head = F.shiftright("place", 64 - PREFIX_BITS)
     placed = (sizes.alias("s").join(budgets.alias("b"), same("s", "b"))
-              .select("s.*", "rest", place(F.col("whole"), F.col("doc_id")).alias("place")).withColumn("head", head))
+              .select("s.*", "rest", place(F.col("whole"), F.col("doc_id"), F.col("s.tokens") > F.col("rest")).alias("place")).withColumn("head", head))
     heads = placed.groupBy(*names, "head").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
     upto = F.sum("tokens").over(Window.partitionBy(*names).orderBy("head"))
     last = (heads.withColumn("upto", upto).where("upto > rest").groupBy(*names)
@@ -95,12 +100,13 @@ def mix(documents: DataFrame, levels: list[Column], weights: list[Column], budge
               .groupBy(*[f"p.{n}" for n in names], "place").agg(F.sum("p.tokens").alias("tokens"), F.first("rest").alias("rest"),
                                                                F.first("l.at.before").alias("before")))
     upto = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
-    ends = inside.withColumn("upto", upto).where("upto <= rest").groupBy(*names).agg(F.max("place").alias("end"))
+    closer = "upto <= rest or upto - rest < rest - (upto - tokens)"
+    ends = inside.withColumn("upto", upto).where(closer).groupBy(*names).agg(F.max("place").alias("end"))
     cuts = (budgets.alias("b").join(last.alias("l"), same("b", "l"), "left").join(ends.alias("e"), same("b", "e"), "left")
             .select(F.struct(*[f"b.{n}" for n in names], "b.whole", "b.rest", "l.at.head", "e.end").alias(row)))
 
     cut = F.col(row)
-    at = place(cut["whole"], F.col(doc_id).cast("long"))
+    at = place(cut["whole"], F.col(doc_id).cast("long"), F.col(tokens) > cut["rest"])
     first_bits = F.shiftright(at, 64 - PREFIX_BITS)
     inside = (first_bits < cut["head"]) | ((first_bits == cut["head"]) & (at <= cut["end"]))
     partial = F.when((cut["rest"] > 0) & inside, 1).otherwise(0)

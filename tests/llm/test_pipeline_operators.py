@@ -198,6 +198,16 @@ def test_mixture_follows_the_weights(spark):
     assert words == {("x", "a"): 20, ("x", "b"): 180, ("y", "c"): 100, ("y", None): 100}
 
 
+def test_long_documents_leave_the_budget_to_others(spark):
+    """Invented leaves: eight with one long document among short ones, and one with a single document."""
+    rows = [(100 * s + i, f"s{s}", "word " * (600 if i == 0 else 10)) for s in range(8) for i in range(41)]
+    table = spark.createDataFrame(rows, "doc_id long, leaf string, text string")
+    got = mixing.mix(table, [F.col("leaf")], [F.lit(1)], F.lit(1600))
+    assert Counter((r.leaf, len(r.text.split())) for r in got.collect()) == {(f"s{s}", 10): 20 for s in range(8)}
+    single = table.where("doc_id = 0")
+    assert [mixing.mix(single, [F.col("leaf")], [F.lit(1)], F.lit(n)).count() for n in (540, 240)] == [1, 0]
+
+
 def test_mixture_epochs_and_odd_rows(odd_texts):
     everything = mixing.mix(odd_texts, [F.col("lang"), F.col("source")], [F.lit(1), F.lit(1)], F.col("tokens") * 3, max_epochs=3)
     assert {r.epochs for r in everything.collect()} == {3}
