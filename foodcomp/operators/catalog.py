@@ -10,6 +10,9 @@ shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,13 +184,27 @@ def nutrient_value_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFr
         F.percentile_approx("value", 0.95, accuracy).alias("p95"))
 
 
+def exact_factors(sums: list[Decimal]) -> list[float] | None:
+    """The solution of the normal equations by Cramer's rule, or None unless it is unique."""
+    pp, pf, pc, ff, fc, cc, pe, fe, ce = map(Fraction, sums)
+
+    def det3(a, b, c):
+        return (a[0] * (b[1] * c[2] - b[2] * c[1]) - a[1] * (b[0] * c[2] - b[2] * c[0])
+                + a[2] * (b[0] * c[1] - b[1] * c[0]))
+
+    p, f, c, e = (pp, pf, pc), (pf, ff, fc), (pc, fc, cc), (pe, fe, ce)
+    det = det3(p, f, c)
+    return [float(d / det) for d in (det3(e, f, c), det3(p, e, c), det3(p, f, e))] if det else None
+
+
 def fit_energy_factors(master: DataFrame, facts: DataFrame, min_rows: int = 3) -> DataFrame:
     """Per food group, least-squares energy factors of protein, fat and available
     carbohydrate (no intercept), from main-table facts.
 
     The normal equations need only nine sums per group, so the fit is one
-    aggregation; the 3×3 system is solved with Cramer's rule in column
-    expressions. Groups with a singular system are omitted."""
+    aggregation. The sums are exact decimals (of values below 10^12, to six places), and so is
+    the solution of the 3×3 system: only groups without a unique one are omitted,
+    however close to proportional their foods are."""
     wanted = ["ENERC_KCAL", "PROT-", "FAT-", "CHOAVLDF-"]
     f = facts.where((F.col("table_id") == "main") & F.col("tag").isin(wanted))
     wide = f.groupBy("food_number").pivot("tag", wanted).agg(F.first("value"))
@@ -195,26 +212,12 @@ def fit_energy_factors(master: DataFrame, facts: DataFrame, min_rows: int = 3) -
             .where((F.col("ENERC_KCAL") > 0) & (F.col("PROT-") >= 0) & (F.col("FAT-") >= 0)
                    & (F.col("CHOAVLDF-") >= 0)))
     p, fa, c, e = F.col("PROT-"), F.col("FAT-"), F.col("CHOAVLDF-"), F.col("ENERC_KCAL")
-    s = rows.groupBy("group_code").agg(
-        F.count("*").alias("n"),
-        F.sum(p * p).alias("pp"), F.sum(p * fa).alias("pf"), F.sum(p * c).alias("pc"),
-        F.sum(fa * fa).alias("ff"), F.sum(fa * c).alias("fc"), F.sum(c * c).alias("cc"),
-        F.sum(p * e).alias("pe"), F.sum(fa * e).alias("fe"), F.sum(c * e).alias("ce"),
-        F.sum(e * e).alias("ee"))
-    pp, pf, pc, ff, fc, cc = (F.col(x) for x in ("pp", "pf", "pc", "ff", "fc", "cc"))
-    pe, fe, ce = F.col("pe"), F.col("fe"), F.col("ce")
-
-    def det3(a11, a12, a13, a21, a22, a23, a31, a32, a33):
-        return (a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31)
-                + a13 * (a21 * a32 - a22 * a31))
-
-    det = det3(pp, pf, pc, pf, ff, fc, pc, fc, cc)
-    kp = det3(pe, pf, pc, fe, ff, fc, ce, fc, cc) / det
-    kf = det3(pp, pe, pc, pf, fe, fc, pc, ce, cc) / det
-    kc = det3(pp, pf, pe, pf, ff, fe, pc, fc, ce) / det
-    scale = pp * ff * cc
-    solved = s.where((F.col("n") >= min_rows) & (F.abs(det) > 1e-9 * scale) & (scale > 0)).select(
-        "group_code", "n", kp.alias("k_protein"), kf.alias("k_fat"), kc.alias("k_carb"))
+    xp, xf, xc, xe = (x.cast("decimal(18,6)") for x in (p, fa, c, e))
+    sums = [F.sum(a * b) for a, b in ((xp, xp), (xp, xf), (xp, xc), (xf, xf), (xf, xc), (xc, xc), (xp, xe), (xf, xe), (xc, xe))]
+    s = rows.groupBy("group_code").agg(F.count("*").alias("n"), F.array(*sums).alias("sums"))
+    factors = F.udf(exact_factors, "array<double>")
+    solved = (s.where(F.col("n") >= min_rows).select("group_code", "n", factors("sums").alias("k")).where(F.col("k").isNotNull())
+              .select("group_code", "n", *[F.col("k")[i].alias(k) for i, k in enumerate(("k_protein", "k_fat", "k_carb"))]))
     # Residuals in a second pass (one row per group on the small side) rather
     # than from expanded sums, which lose precision by cancellation.
     resid = e - (F.col("k_protein") * p + F.col("k_fat") * fa + F.col("k_carb") * c)

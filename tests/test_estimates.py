@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from foodcomp.operators import catalog
 from foodcomp.plans import jobs
 
 
@@ -71,3 +72,16 @@ def test_approx_active_keys_within_bound(spark, sf001):
     assert (rel <= 0.05).all()
     assert (j.loc[j["keys"] < 100, "approx_keys"] == j.loc[j["keys"] < 100, "keys"]).all()
     assert isinstance(j, pd.DataFrame)
+
+
+def test_energy_factors_of_nearly_proportional_foods(spark):
+    """Invented foods: group 1 has a unique solution by a thousandth of a gram, group 2 has none."""
+    foods = {"a": (1, 10, 20, 30), "b": (1, 10.001, 20, 30), "c": (1, 10, 20.001, 30),
+             "d": (2, 10, 20, 30), "e": (2, 20, 40, 60), "f": (2, 1, 2, 3)}
+    master = spark.createDataFrame([(n, str(g)) for n, (g, *_) in foods.items()], "food_number string, group_code string")
+    facts = spark.createDataFrame(
+        [(n, "main", tag, float(v)) for n, (_, p, f, c) in foods.items()
+         for tag, v in (("PROT-", p), ("FAT-", f), ("CHOAVLDF-", c), ("ENERC_KCAL", round(4 * p + 9 * f + 4 * c, 6)))],
+        "food_number string, table_id string, tag string, value double")
+    fitted = catalog.fit_energy_factors(master, facts).collect()
+    assert [(r.group_code, r.k_protein, r.k_fat, r.k_carb) for r in fitted] == [("1", 4.0, 9.0, 4.0)]
