@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodcomp.llm import chat, embeddings, lines, mixing, ngram_join, packing, quality, secrets, suffixes, urls
+from foodcomp.llm import chat, embeddings, fingerprints, lines, mixing, ngram_join, packing, quality, repair, secrets, suffixes, urls, whitening
 from foodcomp.llm.common import new_folder
 
 
@@ -96,3 +96,26 @@ def found_secrets(spark: SparkSession, base: str, ledger: str | None = None) ->
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, ["assign", "access", "hex"]), F.sha2(listed(["assign", "access", "hex"]), 256).alias("base_sha256"), listed().alias("spans"))
+
+
+def version_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and its version ``edited``, and how near that and the text ``next`` are to it."""
+    found = fingerprints.compare(versions, "text", {"edited": "edited", "next": "next"})
+    return found.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        "fingerprints.fingerprint", F.col("fingerprints.edited").alias("edited_fingerprint"), "fingerprints.near_edited", "fingerprints.near_next")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 16 whitened components of every vector, in steps of 1/64."""
+    vectors = table(spark, base, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors, components=16)
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of every one of ``conversations``."""
+    report, turns = repair.repair(messages)
+    found = report.join(repair.digests(turns), "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
