@@ -17,23 +17,25 @@ from foodcomp.functions.text import NOT_WS, WS, blank_to_null, col, collapse_ws,
 def hierarchy(name: Column | str) -> dict[str, Column]:
     """Canonical hierarchy stored with foods: category, subcategory, base_name, detail.
 
-    A leading ``＜…＞`` is the category; the rest (after white space) is parsed.
-    If the rest has ``［…］`` (leftmost opening bracket, content of at least one
-    character without an ASCII ``]``, up to the last reachable ``］``), that is
-    the sub-category, the text before it the base name and the text after it the
-    detail. Otherwise the first white-space separated token is the base name and
+    A leading ``＜…＞`` is the category; the rest (after white space) is parsed. Its
+    first ``［`` opens the sub-category, which reaches to the last ``］`` before any
+    ASCII ``]``; the text before is the base name and the text after it the detail.
+    Without such a pair, the first white-space separated token is the base name and
     the remainder the detail. Empty parts are null.
     """
     n = ustrip(col(name))
     has_cat = n.rlike("^＜[^＞]+＞")
     category = F.when(has_cat, F.regexp_extract(n, "^＜([^＞]+)＞", 1))
     rest = F.when(has_cat, F.regexp_extract(n, f"(?s)^＜[^＞]+＞{WS}*(.*)", 1)).otherwise(n)
-    sub_re = r"(?s)^(.*?)［([^\]]+)］(.*)$"
-    has_sub = rest.rlike(r"［[^\]]+］")
-    subcategory = F.when(has_sub, F.regexp_extract(rest, sub_re, 2))
-    base_name = F.when(has_sub, ustrip_or_null(F.regexp_extract(rest, sub_re, 1))).otherwise(
+    before = F.substring_index(rest, "［", 1)
+    opened = F.substr(rest, F.length(before) + 2)
+    reach = F.substring_index(opened, "]", 1)
+    has_sub = F.contains(reach, F.lit("］"))
+    inside = F.left(reach, F.length(reach) - F.length(F.substring_index(reach, "］", -1)) - 1)
+    subcategory = F.when(has_sub, blank_to_null(inside))
+    base_name = F.when(has_sub, ustrip_or_null(before)).otherwise(
         blank_to_null(F.regexp_extract(rest, f"^({NOT_WS}*)", 1)))
-    detail = F.when(has_sub, ustrip_or_null(F.regexp_extract(rest, sub_re, 3))).otherwise(
+    detail = F.when(has_sub, ustrip_or_null(F.substr(opened, F.length(inside) + 2))).otherwise(
         blank_to_null(F.regexp_extract(rest, f"(?s)^{NOT_WS}*{WS}+(.*)$", 1)))
     return {"category": category, "subcategory": subcategory,
             "base_name": base_name, "detail": detail}
@@ -55,7 +57,7 @@ def path_parts(name: Column | str) -> dict[str, Column]:
     rest2 = F.when(has_grp, ustrip(F.regexp_extract(rest1, "(?s)［.+?］(.*)$", 1))).otherwise(rest1)
     pieces = F.split(rest2, "　", -1)
     category = ustrip_or_null(F.get(pieces, 0))
-    item = ustrip_or_null(F.array_join(F.slice(pieces, 2, 1 << 20), "　"))
+    item = ustrip_or_null(F.array_join(F.slice(pieces, F.lit(2), F.size(pieces)), "　"))
     return {"subgroup": subgroup, "category": category, "item": item}
 
 

@@ -208,6 +208,23 @@ def dedupe_facts(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     return first_facts(unpivot_nutrients(sheet_rows, layouts))
 
 
+def edition_revisions(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every change of a nutrient value or its estimated flag from one workbook to the next.
+
+    The published facts keep the value of the first edition, so this lists what later ones
+    say instead. A workbook counts with its first value of a food and tag in a table, and
+    is compared with the workbook before it, in path order, that has one. So a value that
+    changes and changes back gives two rows, and one that is missing gives none."""
+    fact = ["table_id", "food_number", "tag"]
+    each = unpivot_nutrients(sheet_rows, layouts).groupBy(*fact, "path").agg(
+        F.min(F.struct("row_idx", "col_idx", "value", "estimated")).alias("f"))
+    before = Window.partitionBy(*fact).orderBy("path")
+    held = [F.col("path"), F.col("f.value").alias("value"), F.col("f.estimated").alias("estimated")]
+    rows = each.select(*fact, *held).withColumn("previous", F.lag(F.struct("path", "value", "estimated")).over(before))
+    return rows.where((F.col("value") != F.col("previous.value")) | (F.col("estimated") != F.col("previous.estimated"))).select(
+        *fact, "path", "value", "estimated", *[F.col(f"previous.{c}").alias(f"previous_{c}") for c in ("path", "value", "estimated")])
+
+
 def _winners(rows: DataFrame) -> DataFrame:
     w = rows.groupBy("food_number").agg(F.min(F.struct(
         "priority", "path", "row_idx", "index_number", "food_name", "group_code")).alias("w"))

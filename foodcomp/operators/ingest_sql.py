@@ -99,17 +99,17 @@ named2 AS (
   FROM named
 ),
 named3 AS (
-  SELECT *, regexp_matches(rest, '［[^\\]]+］') AS has_sub FROM named2
+  SELECT *, regexp_matches(rest, '^[^［]*［[^\\]]*］') AS has_sub FROM named2
 ),
 master AS (
   SELECT food_number, index_number, food_name, group_code, group_name, category,
-         CASE WHEN has_sub THEN regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 2) END
+         CASE WHEN has_sub THEN nullif(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 2), '') END
            AS subcategory,
          CASE WHEN has_sub
-              THEN nullif(trim(regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 1), {_WS_LIT}), '')
+              THEN nullif(trim(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 1), {_WS_LIT}), '')
               ELSE nullif(regexp_extract(rest, '^([^{WS[1:-1]}]*)', 1), '') END AS base_name,
          CASE WHEN has_sub
-              THEN nullif(trim(regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 3), {_WS_LIT}), '')
+              THEN nullif(trim(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 3), {_WS_LIT}), '')
               ELSE nullif(regexp_extract(rest, '(?s)^[^{WS[1:-1]}]*{WS}+(.*)$', 1), '') END AS detail
   FROM named3
 ),
@@ -182,3 +182,14 @@ TAG_COVERAGE_SQL = CORE_CTES + """
 SELECT coalesce(d.tag, m.tag) AS tag, CASE WHEN m.tag IS NULL THEN 'missing' ELSE 'extra' END AS side
 FROM defs_first d FULL OUTER JOIN master_tags m ON d.tag = m.tag
 WHERE d.tag IS NULL OR m.tag IS NULL"""
+
+EDITION_REVISIONS_SQL = CORE_CTES + """,
+editions AS (
+  SELECT table_id, food_number, tag, path, value, estimated FROM unpivoted
+  QUALIFY row_number() OVER (PARTITION BY table_id, food_number, tag, path ORDER BY row_idx, col_idx) = 1
+),
+beside AS (
+  SELECT *, lag(path) OVER w AS previous_path, lag(value) OVER w AS previous_value, lag(estimated) OVER w AS previous_estimated
+  FROM editions WINDOW w AS (PARTITION BY table_id, food_number, tag ORDER BY path)
+)
+SELECT * FROM beside WHERE previous_path IS NOT NULL AND (value <> previous_value OR estimated <> previous_estimated)"""

@@ -16,7 +16,7 @@ summation order. Values and amounts that these decimals cannot hold exactly
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.functions.portions import item_fields, portion_items
@@ -87,19 +87,27 @@ def contributions(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                                _exact("amount_g", AMOUNT_DECIMAL).alias("g"))
     j = ok_items.join(f, ["food_number", "table_id"])
     product = F.col("v") * F.col("g")
-    return j.select("meal_id", "table_id", "tag", product.alias("v_x_g"),
+    return j.select("meal_id", "table_id", "food_number", "tag", product.alias("v_x_g"),
                     F.when(product.isNull(), F.col("value") * F.col("amount_g")).alias("beyond"))
 
 
+def _summed(contributed: DataFrame, by: list[str]) -> DataFrame:
+    """Exact sums of the contributions, with ``beyond`` null unless there are doubles among them."""
+    return contributed.groupBy(*by).agg(F.sum("v_x_g").alias("held"), F.sum("beyond").alias("beyond"))
+
+
+def _rounded() -> Column:
+    """A total of summed contributions, rounded half-up to 2 places."""
+    held = F.round(F.col("held") / 100, 2).cast("double")
+    both = (F.coalesce(F.col("held").cast("double"), F.lit(0.0)) + F.col("beyond")) / 100
+    return F.when(F.col("beyond").isNull(), held).otherwise(F.round(both, 2))
+
+
 def rounded_totals(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                    definitions: DataFrame) -> DataFrame:
     """Per (meal_id, tag) the total ``sum(value × grams) / 100``, rounded half-up to 2 places."""
-    c = contributions(meal_specs, master, facts, definitions)
-    sums = c.groupBy("meal_id", "table_id", "tag").agg(F.sum("v_x_g").alias("held"), F.sum("beyond").alias("beyond"))
-    held = F.round(F.col("held") / 100, 2).cast("double")
-    both = (F.coalesce(F.col("held").cast("double"), F.lit(0.0)) + F.col("beyond")) / 100
-    return sums.select("meal_id", "table_id", "tag",
-                       F.when(F.col("beyond").isNull(), held).otherwise(F.round(both, 2)).alias("total"))
+    sums = _summed(contributions(meal_specs, master, facts, definitions), ["meal_id", "table_id", "tag"])
+    return sums.select("meal_id", "table_id", "tag", _rounded().alias("total"))
 
 
 def _labelled(totals: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -123,3 +131,58 @@ def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
     totals = rounded_totals(meal_specs, master, facts, definitions).join(panel, "tag")
     t = _labelled(totals, definitions)
     return t.select("meal_id", "position", "tag", "label_jp", "unit", F.round("total", 1).alias("value"))
+
+
+def meal_totals_by_group(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
+                         definitions: DataFrame) -> DataFrame:
+    """The totals of every valid meal, divided by the food groups of its items.
+
+    Each part is rounded by itself, so the parts may differ slightly from the meal's total.
+    Foods without a group form one, with an empty name, and so do those of an unknown one."""
+    groups = master.select("food_number", "group_code", "group_name")
+    parts = contributions(meal_specs, master, facts, definitions).join(groups, "food_number")
+    by = ["meal_id", "table_id", "group_code", "group_name", "tag"]
+    totals = _labelled(_summed(parts, by).select(*by, _rounded().alias("value")), definitions)
+    return totals.select(*by, "label_jp", "unit", "value")
+
+
+def nutrient_sources(meal_specs: DataFrame, master: DataFrame, facts: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The foods that supply each nutrient over all valid meals, ranked, with their shares.
+
+    ``share`` and its running sum are null where a nutrient's supplies add up to zero."""
+    by = ["table_id", "tag", "food_number"]
+    nutrient, none = Window.partitionBy("table_id", "tag"), F.lit(0.0)
+    # A nutrient's whole supply is summed exactly too: parts that cancel out leave no remainder
+    sums = _summed(contributions(meal_specs, master, facts, definitions), by)
+    sums = sums.select(*by, *[F.struct("held", "beyond").alias("own"), F.struct(
+        F.sum("held").over(nutrient).alias("held"), F.sum("beyond").over(nutrient).alias("beyond")).alias("whole")])
+
+    def grams(side: str) -> Column:
+        return (F.coalesce(F.col(f"{side}.held").cast("double"), none) + F.coalesce(F.col(f"{side}.beyond"), none)) / 100
+
+    supplied = sums.select(*by, grams("own").alias("supplied"), (grams("own") / F.nullif(grams("whole"), none)).alias("share"))
+    order = nutrient.orderBy(F.desc("supplied"), "food_number")
+    ranked = supplied.withColumn("rank", F.row_number().over(order)).withColumn(
+        "cumulative_share", F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (ranked.join(master.select("food_number", "food_name"), "food_number").join(definitions.select("tag", "unit"), "tag")
+            .select("table_id", "tag", "food_number", "food_name", "unit", "supplied", "share", "cumulative_share", "rank"))
+
+
+def meal_reports(meal_specs: DataFrame, master: DataFrame, facts: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The whole answer to every portion list: its status and, if that is ``ok``, its foods and totals.
+
+    Foods are in the order given, with repeats, and totals in order of tag. One bad item
+    refuses the whole meal, which leaves both null; a table without facts leaves no totals."""
+    items = _items(meal_specs)
+    status = validate_items(items, master).select("meal_id", "status", "bad_pos")
+    named = items.join(master.select("food_number", "food_name"), "food_number")
+    foods = named.groupBy("meal_id").agg(F.array_sort(F.collect_list(F.struct("pos", "food_number", "food_name", "amount_g"))).alias("foods"))
+    totals = meal_totals(meal_specs, master, facts, definitions).groupBy("meal_id").agg(
+        F.array_sort(F.collect_list(F.struct("tag", "label_jp", "unit", "value"))).alias("totals"))
+    ok = F.col("status") == "ok"
+    listed = F.transform("foods", lambda f: F.struct(f["food_number"].alias("food_number"), f["food_name"].alias("food_name"), f["amount_g"].alias("amount_g")))
+    none = F.array().cast(totals.schema["totals"].dataType)
+    return (meal_specs.select("meal_id", F.coalesce("table_param", F.lit(DEFAULT_TABLE)).alias("table_id"))
+            .join(status, "meal_id").join(foods, "meal_id", "left").join(totals, "meal_id", "left")
+            .select("meal_id", "status", "bad_pos", "table_id", F.when(ok, listed).alias("foods"),
+                    F.when(ok, F.coalesce("totals", none)).alias("totals")))

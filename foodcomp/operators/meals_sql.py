@@ -73,3 +73,40 @@ panel AS (SELECT unnest({_PANEL!r}) AS tag, unnest(range(1, {len(_PANEL) + 1}))
 SELECT t.meal_id, p.position::INT AS position, t.tag, d.label_jp, d.unit,
        round(round(t.total_x100 / 100, 2), 1)::DOUBLE AS value
 FROM totals t JOIN panel p ON t.tag = p.tag JOIN defs d ON t.tag = d.tag"""
+
+_SUPPLIES = MEAL_CTES + """,
+supplies AS (
+  SELECT i.meal_id, i.table_id, i.food_number, m.food_name, m.group_code, m.group_name, f.tag, d.label_jp, d.unit,
+         f.value::DECIMAL(20, 8) * i.amount_g::DECIMAL(18, 6) AS x100
+  FROM items i
+  JOIN meal_status s ON i.meal_id = s.meal_id AND s.status = 'ok'
+  JOIN facts f ON f.food_number = i.food_number AND f.table_id = i.table_id
+  JOIN defs d ON d.tag = f.tag JOIN master m ON m.food_number = i.food_number
+)"""
+
+MEAL_TOTALS_BY_GROUP_SQL = _SUPPLIES + """
+SELECT meal_id, table_id, group_code, group_name, tag, label_jp, unit, round(sum(x100), 0)::DOUBLE / 100 AS value
+FROM supplies GROUP BY ALL"""
+
+NUTRIENT_SOURCES_SQL = _SUPPLIES + """,
+foods AS (SELECT table_id, tag, food_number, food_name, unit, sum(x100) AS x100 FROM supplies GROUP BY ALL),
+shares AS (
+  SELECT table_id, tag, food_number, food_name, unit, x100::DOUBLE / 100 AS supplied,
+         x100::DOUBLE / nullif(sum(x100) OVER (PARTITION BY table_id, tag), 0)::DOUBLE AS share
+  FROM foods
+)
+SELECT *, sum(share) OVER (w ROWS UNBOUNDED PRECEDING) AS cumulative_share, (row_number() OVER w)::INT AS rank
+FROM shares WINDOW w AS (PARTITION BY table_id, tag ORDER BY supplied DESC, food_number)"""
+
+MEAL_REPORTS_SQL = MEAL_CTES + """,
+lists AS (
+  SELECT i.meal_id, list({food_number: i.food_number, food_name: m.food_name, amount_g: i.amount_g} ORDER BY i.pos) AS foods
+  FROM items i JOIN master m USING (food_number) GROUP BY i.meal_id
+),
+sums AS (
+  SELECT t.meal_id, list({tag: t.tag, label_jp: d.label_jp, unit: d.unit, value: t.total_x100::DOUBLE / 100} ORDER BY t.tag) AS totals
+  FROM totals t JOIN defs d ON t.tag = d.tag GROUP BY t.meal_id
+)
+SELECT q.meal_id, s.status, CASE WHEN s.status <> 'ok' THEN s.bad_pos END AS bad_pos, coalesce(q.table_param, 'main') AS table_id,
+       CASE WHEN s.status = 'ok' THEN l.foods END AS foods, CASE WHEN s.status = 'ok' THEN coalesce(t.totals, []) END AS totals
+FROM meal_specs q JOIN meal_status s USING (meal_id) LEFT JOIN lists l USING (meal_id) LEFT JOIN sums t USING (meal_id)"""

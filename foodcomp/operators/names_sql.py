@@ -13,14 +13,14 @@ h1 AS (SELECT n, regexp_matches(n, '^＜[^＞]+＞') AS has_cat FROM h0),
 h2 AS (SELECT n, CASE WHEN has_cat THEN regexp_extract(n, '^＜([^＞]+)＞', 1) END AS category,
               CASE WHEN has_cat THEN regexp_extract(n, '^＜[^＞]+＞{WS}*(.*)', 1) ELSE n END AS rest
        FROM h1),
-h3 AS (SELECT *, regexp_matches(rest, '［[^\\]]+］') AS has_sub FROM h2)
+h3 AS (SELECT *, regexp_matches(rest, '^[^［]*［[^\\]]*］') AS has_sub FROM h2)
 SELECT n AS food_name, category,
-       CASE WHEN has_sub THEN regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 2) END AS subcategory,
+       CASE WHEN has_sub THEN nullif(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 2), '') END AS subcategory,
        CASE WHEN has_sub
-            THEN nullif(trim(regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 1), {_WS_LIT}), '')
+            THEN nullif(trim(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 1), {_WS_LIT}), '')
             ELSE nullif(regexp_extract(rest, '^({_NOT_WS}*)', 1), '') END AS base_name,
        CASE WHEN has_sub
-            THEN nullif(trim(regexp_extract(rest, '(?s)^(.*?)［([^\\]]+)］(.*)$', 3), {_WS_LIT}), '')
+            THEN nullif(trim(regexp_extract(rest, '(?s)^([^［]*)［([^\\]]*)］(.*)$', 3), {_WS_LIT}), '')
             ELSE nullif(regexp_extract(rest, '(?s)^{_NOT_WS}*{WS}+(.*)$', 1), '') END AS detail
 FROM h3"""
 

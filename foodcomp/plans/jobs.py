@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodcomp.operators import catalog, ingest, meals, metering, quality, search
+from foodcomp.operators import catalog, ingest, meals, metering, quality, search, similarity, spelling
 from foodcomp.plans import exports, publish
 from foodcomp.plans.snapshot import PublishedSnapshot, Snapshot
 from foodcomp.session import ensure_checkpoint_dir
@@ -130,6 +130,11 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_rejects(s.sheet_rows, s.layouts, s.food_groups)
 
 
+def edition_revisions(spark: SparkSession, base: str) -> DataFrame:
+    s = Snapshot(spark, base)
+    return ingest.edition_revisions(s.sheet_rows, s.layouts)
+
+
 # -- catalogue --------------------------------------------------------------
 
 def records_per_table(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
@@ -195,6 +200,11 @@ def fit_energy_factors(spark: SparkSession, base: str, snapshot_root: str | None
     return catalog.fit_energy_factors(s.master, s.facts)
 
 
+def food_similarity(spark: SparkSession, base: str, k: int = 10, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
+    return similarity.food_similarity(s.master, s.facts, k=k)
+
+
 # -- meals ------------------------------------------------------------------
 
 def explode_portions(spark: SparkSession, base: str) -> DataFrame:
@@ -218,6 +228,21 @@ def meal_key_panel(spark: SparkSession, base: str, snapshot_root: str | None = N
     return meals.meal_key_panel(s.t.meal_specs, s.master, s.facts, s.definitions)
 
 
+def meal_totals_by_group(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
+    return meals.meal_totals_by_group(s.t.meal_specs, s.master, s.facts, s.definitions)
+
+
+def nutrient_sources(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
+    return meals.nutrient_sources(s.t.meal_specs, s.master, s.facts, s.definitions)
+
+
+def meal_reports(spark: SparkSession, base: str, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
+    return meals.meal_reports(s.t.meal_specs, s.master, s.facts, s.definitions)
+
+
 # -- quality ----------------------------------------------------------------
 
 def check_negative_values(spark: SparkSession, base: str, home_table_only: bool = False,
@@ -375,6 +400,15 @@ def unanswered_queries(spark: SparkSession, base: str, snapshot_root: str | None
     return search.unanswered_queries(s.t.search_queries, _hybrid(s))
 
 
+def spelling_suggestions(spark: SparkSession, base: str, k: int = 5, snapshot_root: str | None = None) -> DataFrame:
+    """The closest aliases for every query that no search stage answers. The queries are
+    stored first: two sides of the search for neighbours need them."""
+    s = _snapshot(spark, base, snapshot_root, materialize=True)
+    ensure_checkpoint_dir(spark)
+    missed = search.unanswered_queries(s.t.search_queries, _hybrid(s)).select("query").checkpoint()
+    return spelling.spelling_suggestions(missed, s.aliases, k)
+
+
 # -- publishing and exports ---------------------------------------------------
 
 def output_dir(spark: SparkSession, name: str) -> str:

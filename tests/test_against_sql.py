@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from foodcomp.operators import ingest_sql, meals_sql, metering_sql, names_sql, quality_sql, search_sql
+from foodcomp.operators import ingest_sql, meals_sql, metering_sql, names_sql, quality_sql, search_sql, similarity_sql
 from foodcomp.plans import jobs
 from tests.conftest import assert_same_rows, duck
 
@@ -20,6 +20,11 @@ CASES = [
     ("expand_nutrient_master", ingest_sql.EXPAND_NUTRIENT_MASTER_SQL),
     ("label_definitions", ingest_sql.LABEL_DEFINITIONS_SQL),
     ("records_per_table", ingest_sql.RECORDS_PER_TABLE_SQL),
+    ("edition_revisions", ingest_sql.EDITION_REVISIONS_SQL),
+    ("food_similarity", similarity_sql.FOOD_SIMILARITY_SQL),
+    ("meal_totals_by_group", meals_sql.MEAL_TOTALS_BY_GROUP_SQL),
+    ("nutrient_sources", meals_sql.NUTRIENT_SOURCES_SQL),
+    ("meal_reports", meals_sql.MEAL_REPORTS_SQL),
     ("group_counts", ingest_sql.GROUP_COUNTS_SQL),
     ("food_name_conflicts", ingest_sql.FOOD_NAME_CONFLICTS_SQL),
     ("tag_coverage", ingest_sql.TAG_COVERAGE_SQL),
