@@ -8,8 +8,10 @@ length and its number among the pieces of that length."""
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,44 +24,65 @@ from foodcomp.llm.common import stored, texts
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Rows of one length are numbered in so many groups, so that no length lands in one task.
 GROUPS = 1024
-#: Byte-level vocabularies write a byte without a printable Latin-1 character as one from U+0100 on.
-BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-LAST_LATIN = "\u024f"
-#: UTF-8 writes Latin letters with smaller bytes than this, and combining marks with a larger one.
-PAST_LATIN = 0xCA
+#: Where the case of letters may count: special tokens, and combining marks, which UTF-8 writes with bytes above Latin letters.
+CASED = re.compile(rb"<\||[\xca-\xff]")
+#: A full stop or comma that ends a word of letters is a token of its own.
+STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+#: Bytes of text whose words are looked up together.
+TOGETHER = 1 << 20
+
+
+def words(text: bytes) -> list[bytes]:
+    """The words of a text, or others with the same ids that recur more often."""
+    return (text if CASED.search(text) else STOP.sub(rb" \1", text.lower())).split()
 
 
 class WordIds(dict):
     """The ids of each word as little-endian 32-bit bytes.
 
     White space ends every token of the vocabulary, so a text's ids are those of its
-    words, one after another. The case of ASCII letters does not count, except in special
-    tokens such as ``<|endoftext|>`` and before combining marks. A full stop or comma after
-    a letter is a token of its own. Words recur; each is encoded once, and the table is
-    emptied at ``limit`` words to bound its memory."""
+    words, one after another. Words recur; each is encoded once, and the table is emptied
+    at ``limit`` words to bound its memory."""
 
-    def __init__(self, vocabulary: str, limit: int = 300_000):
+    def __init__(self, vocabulary: str, limit: int = 500_000):
         super().__init__()
-        tokenizer = Tokenizer.from_str(vocabulary)
-        self.encode, self.pieces, self.limit = tokenizer.encode, tokenizer.model.tokenize, limit
+        self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
+    def learn(self, found: set[bytes]) -> None:
+        """Encode the words that aren't known yet as one text, which takes far less time than one by one."""
+        new = found.difference(self)
+        if len(self) + len(new) > self.limit:
             self.clear()
-        plain = word.lower() if (word.isascii() or max(word) < PAST_LATIN) and b"<|" not in word else word
-        if plain != word:
-            out = self[plain]
-        elif word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            out = self[word[:-1]] + self[word[-1:]]
-        else:
-            text = word.decode("utf-8", "replace")
-            if text.isalpha() and text == text.lower() and max(text) <= LAST_LATIN:  # normal already, and one piece
-                ids = [t.id for t in self.pieces(word.decode("latin-1").translate(BYTE_LETTERS))]
-            else:
-                ids = self.encode(text, add_special_tokens=False).ids
-            out = np.array(ids, "<u4").tobytes()
-        self[word] = out
-        return out
+            new = found
+        new = list(new)
+        texts = [w.decode("utf-8", "replace") for w in new]
+        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        ends = (4 * np.searchsorted([begin for begin, _ in encoded.offsets], begins)).tolist()
+        self.update(zip(new, [ids[begin:end] for begin, end in zip(ends, ends[1:])]))
+
+    def of_texts(self, owned: Iterator[tuple]) -> Iterator[tuple]:
+        """(owner, ids) for each (owner, text), some texts at a time."""
+        held, size = [], 0
+        for owner, text in owned:
+            held.append((owner, words(text)))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self.of_words(held)
+                held, size = [], 0
+        yield from self.of_words(held)
+
+    def of_words(self, held: list[tuple]) -> Iterator[tuple]:
+        self.learn(set().union(*(found for _, found in held)))
+        for owner, found in held:
+            yield owner, b"".join(map(self.__getitem__, found))
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words known so far to this process, which runs one task after another."""
+    return WordIds(vocabulary)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
@@ -70,11 +93,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(vocabulary).__getitem__
+        known = word_ids(vocabulary)
         for batch in batches:
             rows = []
-            for owner, t in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = b"".join(map(ids_of, t.split())) + end
+            for owner, ids in known.of_texts(zip(batch.column(0).to_pylist(), texts(batch.column(1)))):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]
                     rows.append((owner, k, at // 4, len(piece) // 4, zlib.crc32(piece)))

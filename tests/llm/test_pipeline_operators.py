@@ -166,10 +166,12 @@ def test_packed_pieces_hold_all_ids(documents, odd_texts, vocabulary):
 
 
 def test_letter_case_counts_in_special_tokens_and_before_marks(vocabulary):
-    """Invented words, each with the ids that the tokenizer gives it."""
-    tokenizer, ids_of = Tokenizer.from_str(vocabulary), packing.WordIds(vocabulary)
-    for word in ["<|ENDOFTEXT|>", "<|endoftext|>", "a<|EndOfText|>B.", "J\u030c", "aJ\u030cB,", "H\u0331.", "Word", "WORD.", "Caf\u00e9", "\u00c9COLE", "A<|B", "X.<|"]:
-        assert np.frombuffer(ids_of[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    """Invented words, alone and in a text, each with the ids that the tokenizer gives it."""
+    tokenizer, known = Tokenizer.from_str(vocabulary), packing.WordIds(vocabulary)
+    odd = ["<|ENDOFTEXT|>", "<|endoftext|>", "a<|EndOfText|>B.", "J\u030c", "aJ\u030cB,", "H\u0331.", "Word", "WORD.", "Caf\u00e9", "\u00c9COLE", "A<|B", "X.<|"]
+    texts = [*odd, " ".join(odd), "Plain WORDS, 3.5 of them... (Some) end.\nOthers, don't. a., b.", "\u00c9T\u00c9. \u00c9t\u00e9, \u00fc.", "", " \n"]
+    for text, ids in known.of_texts((t, t.encode()) for t in texts):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("capacity", [10, 64, 4096])
