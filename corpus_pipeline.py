@@ -6,6 +6,7 @@ tables; what it returns is written as Parquet before the next one starts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foodcomp.llm import jobs, lines, ngram_join, packing, quality
 from foodcomp.llm.common import free_name, stored
@@ -17,9 +18,14 @@ def rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one holds; n_chars follows the text."""
-    counts = free_name(docs, "_lines")
-    out = lines.dedup_lines(docs, into=counts).drop(counts)
+    """Documents without the lines that an earlier one holds; n_chars follows the text.
+
+    One of which a fifth or less is left is a copy of earlier ones, so it goes as a whole
+    instead of leaving a scrap. Null and empty texts stay."""
+    counts, size = free_name(docs, "_lines"), free_name(docs, "_size")
+    out = lines.dedup_lines(docs.withColumn(size, F.length("text")), into=counts)
+    scrap = (F.length("text") < F.col(size)) & (F.length("text") * 5 <= F.col(size))
+    out = out.where(~F.coalesce(scrap, F.lit(False))).drop(counts, size)
     return out.selectExpr(*[f"length(text) as {c}" if c == "n_chars" else f"`{c}`" for c in out.columns])
 
 
