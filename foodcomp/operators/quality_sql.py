@@ -3,6 +3,7 @@ over the input tables registered as views; used to test the Spark plans.
 They build on the shared snapshot CTEs (``master``, ``facts``, ``defs``)."""
 
 from foodcomp.operators.ingest_sql import CORE_CTES
+from foodcomp.operators.meals import KEY_PANEL_TAGS
 
 MATRIX_CTES = CORE_CTES + """,
 wide AS (
@@ -172,3 +173,8 @@ FROM master m LEFT JOIN per_food p USING (food_number)"""
 
 UNION_SOURCE_TABLES_SQL = CORE_CTES + """
 SELECT path, row_idx, col_idx, food_number, tag, value, estimated, table_id FROM unpivoted"""
+
+NUTRIENT_MATRIX_SQL = CORE_CTES + """
+SELECT m.food_number, m.food_name, """ + ", ".join(
+    f"""max(f.value) FILTER (WHERE f.tag = '{t}') AS "{t}\"""" for t in KEY_PANEL_TAGS) + """
+FROM master m LEFT JOIN facts f ON f.food_number = m.food_number AND f.table_id = 'main' GROUP BY ALL"""

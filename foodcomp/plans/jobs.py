@@ -245,6 +245,13 @@ def meal_reports(spark: SparkSession, base: str, snapshot_root: str | None = Non
 
 # -- quality ----------------------------------------------------------------
 
+def nutrient_matrix(spark: SparkSession, base: str, tags: list[str] | None = None, table: str = "main",
+                    snapshot_root: str | None = None) -> DataFrame:
+    """Every food with a column for each of ``tags``, the headline nutrients unless given."""
+    s = _snapshot(spark, base, snapshot_root)
+    return quality.nutrient_matrix(s.master, s.facts, tags or meals.KEY_PANEL_TAGS, table)
+
+
 def check_negative_values(spark: SparkSession, base: str, home_table_only: bool = False,
                           snapshot_root: str | None = None) -> DataFrame:
     s = _snapshot(spark, base, snapshot_root)

@@ -21,6 +21,7 @@ CASES = [
     ("label_definitions", ingest_sql.LABEL_DEFINITIONS_SQL),
     ("records_per_table", ingest_sql.RECORDS_PER_TABLE_SQL),
     ("edition_revisions", ingest_sql.EDITION_REVISIONS_SQL),
+    ("nutrient_matrix", quality_sql.NUTRIENT_MATRIX_SQL),
     ("food_similarity", similarity_sql.FOOD_SIMILARITY_SQL),
     ("meal_totals_by_group", meals_sql.MEAL_TOTALS_BY_GROUP_SQL),
     ("nutrient_sources", meals_sql.NUTRIENT_SOURCES_SQL),
