@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ CASED = re.compile(rb"<\||[\xca-\xff]")
 #: A full stop or comma that ends a word of letters is a token of its own.
 STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
 #: Bytes of text whose words are looked up together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 
 
 def words(text: bytes) -> list[bytes]:
@@ -44,7 +43,7 @@ class WordIds(dict):
     words, one after another. Words recur; each is encoded once, and the table is emptied
     at ``limit`` words to bound its memory."""
 
-    def __init__(self, vocabulary: str, limit: int = 500_000):
+    def __init__(self, vocabulary: str, limit: int = 300_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
 
@@ -79,12 +78,6 @@ class WordIds(dict):
             yield owner, b"".join(map(self.__getitem__, found))
 
 
-@lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
-    """The words known so far to this process, which runs one task after another."""
-    return WordIds(vocabulary)
-
-
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """The pieces of each document: its ids, then ``end_id``, cut at every ``capacity`` ids.
@@ -93,7 +86,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, en
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(vocabulary)
+        known = WordIds(vocabulary)
         for batch in batches:
             rows = []
             for owner, ids in known.of_texts(zip(batch.column(0).to_pylist(), texts(batch.column(1)))):
