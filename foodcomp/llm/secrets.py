@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.llm.common import free_name
@@ -42,26 +42,25 @@ RULES = (
 )
 
 
-def spans(text: Column, rule: Rule) -> Column:
-    """Start and end, in characters, of the rule's matches. What lies between matches
-    and the matches themselves, in turn, add up to the places."""
+def matches(text: Column, rule: Rule) -> Column:
+    """For each of the rule's matches, in order: the characters before it, those in it, and
+    whether it is long enough. A last element covers what follows them."""
     pattern = F.lit(rule.pattern)
-    between = F.transform(F.split(text, rule.pattern, -1), F.length)
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
     hits = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     tested = hits if rule.group == 0 else F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    steps = F.arrays_zip(between.alias("gap"), hits.alias("hit"), tested.alias("tested"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,tested:int>>").alias("out"))
+    zipped = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), F.transform(tested, lambda n: n >= rule.least).alias("good"))
+    return F.when(text.rlike(rule.pattern), zipped)
 
-    def step(acc: Column, s: Column) -> Column:
-        begin = acc["at"] + s["gap"]
-        end = begin + F.coalesce(s["hit"], F.lit(0))
-        one = F.struct(begin.alias("start"), end.alias("end"), s["tested"].alias("tested"))
-        return F.struct(end.alias("at"), F.when(s["hit"].isNull(), acc["out"]).otherwise(F.concat(acc["out"], F.array(one))).alias("out"))
 
-    placed = F.aggregate(steps, start, step, lambda acc: acc["out"])
-    good = F.filter(placed, lambda s: s["tested"] >= rule.least)
-    found = F.transform(good, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
+def placed(matched: DataFrame) -> DataFrame:
+    """The rows of a ledger for (blob, rule, matches). Running sums of what lies between the
+    matches and in them give their places, so the work grows with their number only."""
+    each = matched.select("blob", "rule", F.posexplode_outer("matches").alias("at", "m"))
+    so_far = Window.partitionBy("blob", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    each = each.withColumn("end", F.sum(F.col("m.gap") + F.col("m.hit")).over(so_far))
+    span = F.when(F.col("m.good"), F.struct((F.col("end") - F.col("m.hit")).alias("start"), "end"))
+    return each.groupBy("blob", "rule").agg(F.array_sort(F.collect_list(span)).alias("found"))
 
 
 def read_ledger(documents: DataFrame, ledger: str) -> DataFrame:
@@ -90,12 +89,11 @@ def scan(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, tex
     names = [r.name for r in rules]
     known = read_ledger(documents, ledger).where(F.col("rule").isin(names))
     done = known.groupBy("blob").agg(F.collect_set("rule").alias("done"))
-    new = (addressed.select(F.col(blob).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-           .join(done.where(F.size("done") == len(rules)), "blob", "left_anti").dropDuplicates(["blob"])
-           .join(done, "blob", "left"))
+    new = (addressed.select(F.col(blob).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text")).dropDuplicates(["blob"])
+           .join(done, "blob", "left").where(F.coalesce(F.size("done"), F.lit(0)) < len(rules)))
     each = [F.when(~F.coalesce(F.array_contains("done", r.name), F.lit(False)),
-                   F.struct(F.lit(r.name).alias("rule"), spans(F.col("text"), r).alias("found"))) for r in rules]
-    scanned = new.select("blob", F.explode(F.array_compact(F.array(*each))).alias("one")).select("blob", "one.*")
+                   F.struct(F.lit(r.name).alias("rule"), matches(F.col("text"), r).alias("matches"))) for r in rules]
+    scanned = placed(new.select("blob", F.explode(F.array_compact(F.array(*each))).alias("one")).select("blob", "one.*"))
     scanned.write.mode("append").parquet(ledger)
 
     rank = F.array_position(F.lit(names), F.col("rule")).cast("int")
