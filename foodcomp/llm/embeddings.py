@@ -3,7 +3,8 @@
 Unit vectors are centred, rotated and cut into blocks of a few dimensions. If two are
 within a squared distance, they are within a proportional share of it in some block.
 So every block has its own range join on a grid over its first dimensions. Pairs that are
-close in a block are verified on all dimensions, and each counts in its first such block."""
+close in a block are verified by the cosine of the vectors as given, and each counts in its
+first such block."""
 
 from __future__ import annotations
 
@@ -40,7 +41,8 @@ def budgets(dims: int, cosine: float) -> list[float]:
 
 
 def rotated(classes: DataFrame, centres: dict[int, np.ndarray], cosine: float) -> DataFrame:
-    """(node, copies, v, cells): each vector's place, and its cell in the grid of each block."""
+    """(node, copies, v, cells): each vector's place followed by the vector itself, and its
+    cell in the grid of each block. Vectors are scaled by powers of two, which rounds nothing."""
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turned = {d: rotation(d) for d in centres}
@@ -49,18 +51,24 @@ def rotated(classes: DataFrame, centres: dict[int, np.ndarray], cosine: float) -
             for x in batch.column(2).to_pylist():
                 x = np.array(x, np.float64)
                 d = len(x)
-                x /= np.abs(x).max()
-                out.append((x / np.linalg.norm(x) - centres[d]) @ turned[d])
-                cells.append([np.floor(out[-1][b][:GRID_DIMS] / r**0.5).astype(np.int32) for b, r in zip(blocks(d), budgets(d, cosine))])
+                x = np.ldexp(x, -np.frexp(np.abs(x).max())[1])
+                place = (x / np.linalg.norm(x) - centres[d]) @ turned[d]
+                out.append(np.concatenate([place, x]))
+                cells.append([np.floor(place[b][:GRID_DIMS] / r**0.5).astype(np.int32) for b, r in zip(blocks(d), budgets(d, cosine))])
             grid = pa.array([[c.tolist() for c in row] for row in cells], pa.list_(pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(out, pa.float64()), grid], names=["node", "copies", "v", "cells"])
 
     return classes.select("node", "copies", "unit").mapInArrow(turn, "node long, copies long, v array<double>, cells array<array<int>>")
 
 
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of each row of ``a`` and the same row of ``b``. One root of both squares leaves exact ratios exact."""
+    return (a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))
+
+
 def close_pairs(own: np.ndarray, other: np.ndarray, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows (i of own, j of other) that are similar and first close in ``block``."""
-    dims = own.shape[1]
+    dims = own.shape[1] // 2
     parts, most = blocks(dims), budgets(dims, cosine)
     a, b = own[:, parts[block]], other[:, parts[block]]
     near = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T <= most[block] + SLACK
@@ -68,8 +76,8 @@ def close_pairs(own: np.ndarray, other: np.ndarray, block: int, cosine: float) -
     good = np.zeros(len(i), bool)
     for at in range(0, len(i), 65536):  # bounds the memory of the differences
         s = slice(at, at + 65536)
-        square = (own[i[s]] - other[j[s]]) ** 2
-        ok = square.sum(1) <= 2 - 2 * cosine
+        ok = cosines(own[i[s], dims:], other[j[s], dims:]) >= cosine
+        square = (own[i[s], :dims] - other[j[s], :dims]) ** 2
         for k in range(block + 1):  # the same sums in every task, so a pair has one first block
             inside = square[:, parts[k]].sum(1) <= most[k]
             ok &= inside if k == block else ~inside
@@ -162,7 +170,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
         centres.setdefault(r.dims, np.zeros(r.dims))[r["at"]] = r.x if r.x is not None and np.isfinite(r.x) else 0.0
 
     turned = stored(rotated(classes, centres, cosine), "rotated")
-    each = turned.select("node", "copies", "v", F.size("v").alias("dims"), F.posexplode("cells").alias("block", "cell"))
+    each = turned.select("node", "copies", "v", F.floor(F.size("v") / 2).cast("int").alias("dims"), F.posexplode("cells").alias("block", "cell"))
     each = each.select("*", F.col("cell")[0].alias("x"), F.coalesce(F.get("cell", F.lit(1)), F.lit(0)).alias("y")).drop("cell")
     cell = ["dims", "block", "x", "y"]
     parts = each.groupBy(*cell).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
