@@ -110,3 +110,24 @@ sums AS (
 SELECT q.meal_id, s.status, CASE WHEN s.status <> 'ok' THEN s.bad_pos END AS bad_pos, coalesce(q.table_param, 'main') AS table_id,
        CASE WHEN s.status = 'ok' THEN l.foods END AS foods, CASE WHEN s.status = 'ok' THEN coalesce(t.totals, []) END AS totals
 FROM meal_specs q JOIN meal_status s USING (meal_id) LEFT JOIN lists l USING (meal_id) LEFT JOIN sums t USING (meal_id)"""
+
+# Every subset of every meal is counted, by the bits of a number.
+FOOD_COMBINATIONS_SQL = MEAL_CTES + """,
+baskets AS (
+  SELECT i.meal_id, list_sort(list(DISTINCT i.food_number)) AS eaten
+  FROM items i JOIN meal_status s ON i.meal_id = s.meal_id AND s.status = 'ok' GROUP BY ALL
+),
+subsets AS (SELECT eaten, unnest(generate_series(1, (1::BIGINT << len(eaten)) - 1)) AS bits FROM baskets),
+sets AS (
+  SELECT list_filter(eaten, lambda f, i: (bits >> (i - 1)) & 1 = 1) AS chosen, count(*) AS meals
+  FROM subsets GROUP BY ALL HAVING count(*) >= 5
+),
+closed AS (
+  SELECT * FROM sets a WHERE len(chosen) > 1 AND NOT EXISTS (
+    SELECT 1 FROM sets b WHERE b.meals = a.meals AND len(b.chosen) > len(a.chosen) AND list_has_all(b.chosen, a.chosen))
+),
+members AS (SELECT chosen, meals, unnest(chosen) AS food_number FROM closed)
+SELECT array_to_string(c.chosen, ',') AS foods, list(m.food_name ORDER BY food_number) AS food_names,
+       len(c.chosen)::INT AS size, c.meals, c.meals / max(s.meals) AS cohesion
+FROM members c JOIN master m USING (food_number) JOIN sets s ON s.chosen = [food_number]
+GROUP BY c.chosen, c.meals"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodcomp.operators import catalog, ingest, meals, metering, quality, search, similarity, spelling
+from foodcomp.operators import catalog, habits, ingest, meals, metering, quality, search, similarity, spelling
 from foodcomp.plans import exports, publish
 from foodcomp.plans.snapshot import PublishedSnapshot, Snapshot
 from foodcomp.session import ensure_checkpoint_dir
@@ -243,6 +243,19 @@ def meal_reports(spark: SparkSession, base: str, snapshot_root: str | None = Non
     return meals.meal_reports(s.t.meal_specs, s.master, s.facts, s.definitions)
 
 
+def dietary_patterns(spark: SparkSession, base: str, k: int = 8, out: str | None = None, snapshot_root: str | None = None) -> DataFrame:
+    """The pattern of every valid meal; each pattern's size and mean shares are written to ``out``."""
+    s = _snapshot(spark, base, snapshot_root)
+    found, shares = habits.dietary_patterns(s.t.meal_specs, s.master, s.facts, s.definitions, k)
+    shares.write.parquet(out or output_dir(spark, "patterns"))
+    return found
+
+
+def food_combinations(spark: SparkSession, base: str, min_meals: int = 5, snapshot_root: str | None = None) -> DataFrame:
+    s = _snapshot(spark, base, snapshot_root)
+    return habits.food_combinations(s.t.meal_specs, s.master, min_meals)
+
+
 # -- quality ----------------------------------------------------------------
 
 def nutrient_matrix(spark: SparkSession, base: str, tags: list[str] | None = None, table: str = "main",

@@ -25,6 +25,7 @@ CASES = [
     ("food_similarity", similarity_sql.FOOD_SIMILARITY_SQL),
     ("meal_totals_by_group", meals_sql.MEAL_TOTALS_BY_GROUP_SQL),
     ("nutrient_sources", meals_sql.NUTRIENT_SOURCES_SQL),
+    ("food_combinations", meals_sql.FOOD_COMBINATIONS_SQL),
     ("meal_reports", meals_sql.MEAL_REPORTS_SQL),
     ("group_counts", ingest_sql.GROUP_COUNTS_SQL),
     ("food_name_conflicts", ingest_sql.FOOD_NAME_CONFLICTS_SQL),
