@@ -13,11 +13,15 @@ is an equi-join on tokens checked with the rarest token first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodcomp.functions import grams, names
 from foodcomp.functions.text import WS, collapse_ws, contains_pattern, fold_ascii
+from foodcomp.session import ensure_checkpoint_dir
 
 BRACKETS = "＜＞（）［］"
 DEFAULT_KEYWORD_LIMIT = 20
@@ -216,20 +220,22 @@ def alias_search(search_queries: DataFrame, aliases: DataFrame, limit: int = STA
     return _per_query(search_queries, _rank(m, limit), F.lit(limit))
 
 
-def _stage_rows(search_queries: DataFrame, stages: list[tuple[str, DataFrame]],
+def _stage_rows(search_queries: DataFrame, stages: list[tuple[str, Callable[[DataFrame], DataFrame]]],
                 limit: Column, cap: int) -> DataFrame:
-    """First stage with any match per query text; not_found rows otherwise."""
-    order = {name: i for i, (name, _) in enumerate(stages)}
-    ranked = None
-    for name, m in stages:
-        r = _rank(m, cap).withColumn("stage", F.lit(name)).withColumn("_o", F.lit(order[name]))
-        ranked = r if ranked is None else ranked.unionByName(r)
-    first = ranked.groupBy("query").agg(F.min("_o").alias("_o"))
-    chosen = ranked.join(first, ["query", "_o"])
+    """First stage with any match per query text; not_found rows otherwise.
+
+    Each stage is a function of the texts that no earlier one has answered. Its matches
+    are stored, so that the next stage starts from the texts that are left."""
+    ensure_checkpoint_dir(search_queries.sparkSession)
+    left, found = _texts(search_queries), []
+    for name, matches in stages:
+        found.append(_rank(matches(left), cap).withColumn("stage", F.lit(name)).checkpoint())
+        left = left.join(found[-1].select("query"), "query", "left_anti")
+    chosen = reduce(DataFrame.unionByName, found)
     q = search_queries.select("query_id", "query", limit.alias("_lim"))
     hit = q.join(chosen, "query").where(F.col("rank") <= F.col("_lim")).select(
         "query_id", "stage", F.col("rank").cast("int"), "food_number")
-    miss = q.join(first, "query", "left_anti").select(
+    miss = q.join(chosen, "query", "left_anti").select(
         "query_id", F.lit("not_found").alias("stage"), F.lit(0).alias("rank"),
         F.lit(None).cast("string").alias("food_number"))
     return hit.unionByName(miss)
@@ -237,8 +243,8 @@ def _stage_rows(search_queries: DataFrame, stages: list[tuple[str, DataFrame]],
 
 def fallback_search(search_queries: DataFrame, postings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Token search, else alias search, else not_found (first 5 per stage)."""
-    texts = _texts(search_queries)
-    stages = [("token", _token_matches(texts, postings)), ("alias", _alias_matches(texts, aliases, STAGE_LIMIT))]
+    stages = [("token", lambda texts: _token_matches(texts, postings)),
+              ("alias", lambda texts: _alias_matches(texts, aliases, STAGE_LIMIT))]
     return _stage_rows(search_queries, stages, F.lit(STAGE_LIMIT), STAGE_LIMIT)
 
 
@@ -277,12 +283,12 @@ def hybrid_search(search_queries: DataFrame, master: DataFrame, postings: DataFr
                   aliases: DataFrame) -> DataFrame:
     """Four stages — name pattern, tokens, aliases, all words — first non-empty wins;
     first ``limit_param`` (default 20) foods of that stage."""
-    texts, cap = _texts(search_queries), largest_limit(search_queries)
+    cap = largest_limit(search_queries)
     stages = [
-        ("like", _like_matches(texts, master, ["food_name", "base_name", "category"], cap)),
-        ("token", _token_matches(texts, postings)),
-        ("alias", _alias_matches(texts, aliases, cap)),
-        ("words", _word_matches(texts, master, aliases, cap)),
+        ("like", lambda texts: _like_matches(texts, master, ["food_name", "base_name", "category"], cap)),
+        ("token", lambda texts: _token_matches(texts, postings)),
+        ("alias", lambda texts: _alias_matches(texts, aliases, cap)),
+        ("words", lambda texts: _word_matches(texts, master, aliases, cap)),
     ]
     limit = F.coalesce(F.col("limit_param"), F.lit(DEFAULT_KEYWORD_LIMIT))
     return _stage_rows(search_queries, stages, limit, cap)
