@@ -104,6 +104,7 @@ def mix(documents: DataFrame, levels: list[Column], weights: list[Column], budge
     ends = inside.withColumn("upto", upto).where(closer).groupBy(*names).agg(F.max("place").alias("end"))
     cuts = (budgets.alias("b").join(last.alias("l"), same("b", "l"), "left").join(ends.alias("e"), same("b", "e"), "left")
             .select(F.struct(*[f"b.{n}" for n in names], "b.whole", "b.rest", "l.at.head", "e.end").alias(row)))
+    cuts = stored(cuts, "cuts")  # so Spark knows their size, and shuffles no texts to join few leaves
 
     cut = F.col(row)
     at = place(cut["whole"], F.col(doc_id).cast("long"), F.col(tokens) > cut["rest"])

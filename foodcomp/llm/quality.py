@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foodcomp.llm.common import free_name, shingle_codes, texts, word_codes
+from foodcomp.llm.common import free_name, shingle_codes, stored, texts, word_codes
 
 SPACES = b" \t\n\r\x0b\f"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -122,6 +122,7 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", max_ho
     failed = measured.select(F.col(host).alias("_key"), reduce(or_, strict.values(), base).alias("any"),
                              *[c.alias(rule) for rule, c in strict.items()])
     rates = host_rates(failed, "_key", ["any", *RULES]).select(F.col("_key").alias(key), F.struct("any", *RULES).alias(key + "r"))
+    rates = stored(rates, "rates")  # so Spark knows their size, and shuffles no texts to join few hosts
     judged = measured.join(rates, documents[host].eqNullSafe(rates[key]), "left")
     rate = F.col(key + "r")["any"]
     bad_host = rate > max_host_rate
