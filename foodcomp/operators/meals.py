@@ -4,8 +4,8 @@ A meal is a ``food:grams`` list with an optional source table. The plan for
 all meals at once is: explode items (narrow), validate them against the food
 master (shuffle join on food_number, then per-meal aggregation), keep the
 valid meals' items (semi join on meal_id, already partitioned by it), join
-items to the facts of their table on (food_number, table_id) and sum the
-contributions per (meal_id, tag). Popular foods are hot join keys; adaptive
+items to the facts of their food and table, one row with all tags, and add
+these up within each meal. Popular foods are hot join keys; adaptive
 execution splits skewed join partitions.
 
 Totals are exact decimals: ``value × grams`` is summed as DECIMAL and divided
@@ -27,6 +27,7 @@ KEY_PANEL_TAGS = ["ENERC_KCAL", "PROT-", "FAT-", "CHOCDF-", "FIB-", "WATER", "NA
                   "FE", "VITC", "THIA", "RIBF"]
 VALUE_DECIMAL = "decimal(18,8)"
 AMOUNT_DECIMAL = "decimal(18,6)"
+SUM_DECIMAL = "decimal(37,14)"  # two of them add up exactly
 
 
 def _items(meal_specs: DataFrame) -> DataFrame:
@@ -72,20 +73,26 @@ def _exact(number: str, kind: str) -> Column:
     return F.when(held.cast("double") == F.col(number), held)
 
 
+def valid_items(meal_specs: DataFrame, master: DataFrame) -> DataFrame:
+    """The items of all meals with status ``ok``; ``g`` is the exact amount, or null if there is none."""
+    items = _items(meal_specs)
+    ok = validate_items(items, master).where(F.col("status") == "ok").select("meal_id")
+    return items.join(ok, "meal_id", "left_semi").select(
+        "meal_id", "table_id", "food_number", "amount_g", _exact("amount_g", AMOUNT_DECIMAL).alias("g"))
+
+
+def _defined(facts: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The facts of defined tags; ``v`` is the exact value, or null if there is none."""
+    # Cast once per fact, before a join multiplies the rows. Tags are headers of a sheet, so few.
+    return facts.join(F.broadcast(definitions.select("tag")), "tag", "left_semi").select(
+        "food_number", "table_id", "tag", "value", _exact("value", VALUE_DECIMAL).alias("v"))
+
+
 def contributions(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                   definitions: DataFrame) -> DataFrame:
     """value × grams per valid item and fact of its table (before the /100): ``v_x_g``
     as an exact decimal, or else ``beyond`` as a double."""
-    items = _items(meal_specs)
-    ok = validate_items(items, master).where(F.col("status") == "ok").select("meal_id")
-    ok_items = items.join(ok, "meal_id", "left_semi")
-    defined = definitions.select("tag")
-    # Cast once per fact and once per item, before the join multiplies the rows.
-    f = facts.join(defined, "tag", "left_semi").select(
-        "food_number", "table_id", "tag", "value", _exact("value", VALUE_DECIMAL).alias("v"))
-    ok_items = ok_items.select("meal_id", "table_id", "food_number", "amount_g",
-                               _exact("amount_g", AMOUNT_DECIMAL).alias("g"))
-    j = ok_items.join(f, ["food_number", "table_id"])
+    j = valid_items(meal_specs, master).join(_defined(facts, definitions), ["food_number", "table_id"])
     product = F.col("v") * F.col("g")
     return j.select("meal_id", "table_id", "food_number", "tag", product.alias("v_x_g"),
                     F.when(product.isNull(), F.col("value") * F.col("amount_g")).alias("beyond"))
@@ -96,6 +103,36 @@ def _summed(contributed: DataFrame, by: list[str]) -> DataFrame:
     return contributed.groupBy(*by).agg(F.sum("v_x_g").alias("held"), F.sum("beyond").alias("beyond"))
 
 
+def _added(products: Column, kind: str) -> Column:
+    """The sum per key of an array of maps from tags' places to numbers of this type."""
+    none = F.lit(0).cast(kind)
+    return F.aggregate(products, F.create_map().cast(f"map<int,{kind}>"), lambda total, item: F.map_zip_with(
+        total, item, lambda _, a, b: (F.coalesce(a, none) + F.coalesce(b, none)).cast(kind)))
+
+
+def _meal_sums(items: DataFrame, facts: DataFrame, definitions: DataFrame, by: list[str]) -> DataFrame:
+    """The contributions of :func:`valid_items`, summed per tag and ``by``, which includes the meal.
+
+    A food's facts travel as one row and are added up meal by meal, so no task holds
+    a table of all its meals' nutrients. ``facts`` has one row per food, table and tag."""
+    places = definitions.select("tag").distinct().withColumn("place", F.row_number().over(Window.orderBy("tag")))  # shorter than tags
+    entry = F.struct("place", "v")
+    rough = F.when(F.col("v").isNull(), F.struct("place", "value"))
+    profiles = _defined(facts, definitions).join(F.broadcast(places), "tag").groupBy("food_number", "table_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("v").isNotNull(), entry))).alias("exact"),
+        F.map_from_entries(F.collect_list(rough)).alias("rough"))
+    eaten = items.join(profiles, ["food_number", "table_id"]).repartition("meal_id").groupBy(*by).agg(
+        F.collect_list(F.struct("g", "amount_g", "exact", "rough")).alias("eaten"))
+
+    held = F.transform(F.filter("eaten", lambda i: i["g"].isNotNull()), lambda i: F.transform_values(
+        i["exact"], lambda _, v: (v * i["g"]).cast(SUM_DECIMAL)))
+    doubles = F.transform("eaten", lambda i: F.transform_values(F.when(i["g"].isNotNull(), i["rough"]).otherwise(
+        F.map_concat(i["rough"], F.transform_values(i["exact"], lambda _, v: v.cast("double")))), lambda _, v: v * i["amount_g"]))
+    both = F.map_zip_with(_added(held, SUM_DECIMAL), _added(doubles, "double"), lambda _, h, b: F.struct(h.alias("held"), b.alias("beyond")))
+    sums = eaten.select(*by, F.explode(both).alias("place", "sum")).join(F.broadcast(places), "place")
+    return sums.select(*by, "tag", "sum.held", "sum.beyond")
+
+
 def _rounded() -> Column:
     """A total of summed contributions, rounded half-up to 2 places."""
     held = F.round(F.col("held") / 100, 2).cast("double")
@@ -106,13 +143,13 @@ def _rounded() -> Column:
 def rounded_totals(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
                    definitions: DataFrame) -> DataFrame:
     """Per (meal_id, tag) the total ``sum(value × grams) / 100``, rounded half-up to 2 places."""
-    sums = _summed(contributions(meal_specs, master, facts, definitions), ["meal_id", "table_id", "tag"])
+    sums = _meal_sums(valid_items(meal_specs, master), facts, definitions, ["meal_id", "table_id"])
     return sums.select("meal_id", "table_id", "tag", _rounded().alias("total"))
 
 
 def _labelled(totals: DataFrame, definitions: DataFrame) -> DataFrame:
     labels = definitions.select("tag", "label_jp", "unit")
-    return totals.join(labels, "tag")
+    return totals.join(F.broadcast(labels), "tag")
 
 
 def meal_totals(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
@@ -128,7 +165,7 @@ def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
     spark = meal_specs.sparkSession
     panel = spark.createDataFrame(
         [(t, i + 1) for i, t in enumerate(KEY_PANEL_TAGS)], "tag string, position int")
-    totals = rounded_totals(meal_specs, master, facts, definitions).join(panel, "tag")
+    totals = rounded_totals(meal_specs, master, facts, definitions).join(F.broadcast(panel), "tag")
     t = _labelled(totals, definitions)
     return t.select("meal_id", "position", "tag", "label_jp", "unit", F.round("total", 1).alias("value"))
 
@@ -140,10 +177,11 @@ def meal_totals_by_group(meal_specs: DataFrame, master: DataFrame, facts: DataFr
     Each part is rounded by itself, so the parts may differ slightly from the meal's total.
     Foods without a group form one, with an empty name, and so do those of an unknown one."""
     groups = master.select("food_number", "group_code", "group_name")
-    parts = contributions(meal_specs, master, facts, definitions).join(groups, "food_number")
-    by = ["meal_id", "table_id", "group_code", "group_name", "tag"]
-    totals = _labelled(_summed(parts, by).select(*by, _rounded().alias("value")), definitions)
-    return totals.select(*by, "label_jp", "unit", "value")
+    items = valid_items(meal_specs, master).join(groups, "food_number")
+    by = ["meal_id", "table_id", "group_code", "group_name"]
+    sums = _meal_sums(items, facts, definitions, by)
+    totals = _labelled(sums.select(*by, "tag", _rounded().alias("value")), definitions)
+    return totals.select(*by, "tag", "label_jp", "unit", "value")
 
 
 def nutrient_sources(meal_specs: DataFrame, master: DataFrame, facts: DataFrame, definitions: DataFrame) -> DataFrame:
