@@ -198,8 +198,10 @@ def union_source_tables(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def first_facts(facts: DataFrame) -> DataFrame:
-    """Keep the first fact per (food_number, tag, table_id) by (path, row_idx, col_idx)."""
-    first = facts.groupBy("food_number", "tag", "table_id").agg(
+    """Keep the first fact per (food_number, tag, table_id) by (path, row_idx, col_idx).
+
+    A food's facts of one table stay together, so gathering them later moves no rows."""
+    first = facts.repartition("food_number", "table_id").groupBy("food_number", "tag", "table_id").agg(
         F.min(F.struct("path", "row_idx", "col_idx", "value", "estimated")).alias("f"))
     return first.select("food_number", "tag", "table_id", "f.value", "f.estimated")
 
