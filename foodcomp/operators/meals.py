@@ -165,7 +165,8 @@ def meal_key_panel(meal_specs: DataFrame, master: DataFrame, facts: DataFrame,
     spark = meal_specs.sparkSession
     panel = spark.createDataFrame(
         [(t, i + 1) for i, t in enumerate(KEY_PANEL_TAGS)], "tag string, position int")
-    totals = rounded_totals(meal_specs, master, facts, definitions).join(F.broadcast(panel), "tag")
+    headline = facts.join(F.broadcast(panel), "tag", "left_semi")
+    totals = rounded_totals(meal_specs, master, headline, definitions).join(F.broadcast(panel), "tag")
     t = _labelled(totals, definitions)
     return t.select("meal_id", "position", "tag", "label_jp", "unit", F.round("total", 1).alias("value"))
 
