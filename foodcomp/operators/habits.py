@@ -15,6 +15,8 @@ from foodcomp.session import ensure_checkpoint_dir
 ENERGY = "ENERC_KCAL"
 #: How often clustering starts anew, with another seed, if it leaves a pattern without meals.
 TRIES = 20
+#: Meals for each task of the search for frequent sets, whatever their number.
+TREE_MEALS = 20_000
 
 
 def energy_profiles(by_group: DataFrame) -> tuple[DataFrame, list[str | None]]:
@@ -81,8 +83,11 @@ def food_combinations(meal_specs: DataFrame, master: DataFrame, min_meals: int =
     items = meals.explode_portions(meal_specs)
     valid = meals.validate_items(items, master).where("status = 'ok'")
     baskets = items.join(valid, "meal_id", "left_semi").groupBy("meal_id").agg(F.collect_set("food_number").alias("items")).checkpoint()
-    support = min(1.0, (min_meals - 0.5) / max(baskets.count(), 1))  # half a meal less, as the least count is rounded up
-    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    n = baskets.count()
+    support = min(1.0, (min_meals - 0.5) / max(n, 1))  # half a meal less, as the least count is rounded up
+    # a task keeps its meals, and those of its share of the foods, as a tree in memory
+    parts = max(baskets.rdd.getNumPartitions(), -(-n // TREE_MEALS), 1)
+    frequent = FPGrowth(itemsCol="items", minSupport=support, numPartitions=parts).fit(baskets.repartition(parts)).freqItemsets
     sets = frequent.where(F.col("freq") >= min_meals).select(F.array_sort("items").alias("items"), F.col("freq").alias("meals")).checkpoint()
 
     # a larger set with the same count implies one that is larger by a single food

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from foodcomp.operators import habits, meals
 from foodcomp.plans import jobs
@@ -66,3 +67,12 @@ def test_combinations(spark):
     specs = ["1:1,2:1,3:1"] * 3 + ["2:5,1:0,1:3"] * 2 + ["1:1"] * 5 + ["1:1,4:1"]
     found = {(r.foods, r.size, r.meals, r.cohesion, *r.food_names) for r in habits.food_combinations(*tables(spark, specs)[:2], min_meals=3).collect()}
     assert found == {("1,2", 2, 5, 5 / 11, "name 1", "name 2"), ("1,2,3", 3, 3, 3 / 11, "name 1", "name 2", "name 3")}
+
+
+def test_more_meals_are_searched_by_more_tasks(spark, monkeypatch):
+    """The trees of frequent sets stay small, as their number grows with the meals."""
+    asked = []
+    monkeypatch.setattr(habits, "TREE_MEALS", 1)
+    monkeypatch.setattr(habits, "FPGrowth", lambda **given: asked.append(given["numPartitions"]) or FPGrowth(**given))
+    found = habits.food_combinations(*tables(spark, ["1:1,2:1"] * 30)[:2]).collect()
+    assert asked == [30] and [(r.foods, r.meals) for r in found] == [("1,2", 30)]
