@@ -10,9 +10,8 @@ simply its first ``limit`` requests. Ranking every request of a key-day in
 one window would put a hot key's whole day into one task, so the ranking is
 done in two levels: requests are counted per (key, day, time bucket) — a
 partially aggregated shuffle — and a window over those small counts gives
-each bucket the number of earlier requests (its offset). Buckets wholly
-below or above the limit are decided without any sort; only the one bucket
-per key-day that straddles the limit is ranked, within that bucket.
+each bucket the number of earlier requests (its offset). A request's place
+is then its bucket's offset and its rank within the bucket.
 """
 
 from __future__ import annotations
@@ -95,20 +94,15 @@ def admit_in_order(keyed: DataFrame, api_keys: DataFrame, order_ts: str = "ts",
                              "left").withColumn("offset", F.col("offset") + F.coalesce("admitted", F.lit(0)))
     j = keyed.join(counts, ["api_key", "day", "bucket"])
     known = F.col("plan").isNotNull()
-    settled = (j.where(~known | (F.col("offset") + F.col("n") <= F.col("limit"))
-                       | (F.col("offset") >= F.col("limit")))
-               .withColumn("decision", F.when(~known, "invalid")
-                           .when(F.col("offset") + F.col("n") <= F.col("limit"), "admitted")
-                           .otherwise("rejected")))
-    straddling = j.where(known & (F.col("offset") < F.col("limit"))
-                         & (F.col("offset") + F.col("n") > F.col("limit")))
+    # rows are ranked within their bucket, where the join has put them; only a bucket that straddles the limit needs it
     within = Window.partitionBy("api_key", "day", "bucket").orderBy(order_ts, "request_id")
-    ranked = straddling.withColumn(
-        "decision", F.when(F.col("offset") + F.row_number().over(within) <= F.col("limit"), "admitted")
-        .otherwise("rejected"))
-    cols = ["request_id", "api_key", "day", "plan", "decision"]
-    out = settled.select(*cols).unionByName(ranked.select(*cols))
-    return out.withColumn("plan", F.when(F.col("decision") != "invalid", F.col("plan")))
+    ranked = j.withColumn("place", F.row_number().over(within))
+    decision = (F.when(~known, "invalid")
+                .when(F.col("offset") + F.col("n") <= F.col("limit"), "admitted")
+                .when(F.col("offset") >= F.col("limit"), "rejected")
+                .when(F.col("offset") + F.col("place") <= F.col("limit"), "admitted")
+                .otherwise("rejected"))
+    return ranked.select("request_id", "api_key", "day", F.when(known, F.col("plan")).alias("plan"), decision.alias("decision"))
 
 
 def quota_decisions(log: DataFrame, api_keys: DataFrame, bucket_seconds: int = 60) -> DataFrame:

@@ -55,28 +55,28 @@ def _prepared(raw: DataFrame) -> DataFrame:
         utc("r.received_at").alias("received_at"), bearer_key(F.col("r.authorization")).alias("api_key"))
 
 
-def decide(requests: DataFrame, api_keys: DataFrame, lateness_seconds: int,
-           max_before: F.Column | None = None, admitted_before: DataFrame | None = None) -> DataFrame:
-    """Decisions for deduplicated requests processed in delivery order; the
-    optional state seeds the running maximum and the per-key-day counters."""
+def with_lateness(requests: DataFrame, lateness_seconds: int, max_before: F.Column | None = None) -> DataFrame:
+    """Deduplicated requests, marked ``late`` or not; ``max_before`` is the largest ts of earlier input."""
     ordered = with_running_max_before(requests, "received_at", "request_id", "ts", "_prior")
     prior = F.greatest("_prior", max_before) if max_before is not None else F.col("_prior")
-    ordered = ordered.withColumn(
-        "late", F.coalesce(F.unix_micros("ts") < F.unix_micros(prior) - lateness_seconds * MICROS,
-                           F.lit(False)))
-    late = ordered.where("late").select("request_id", "api_key", "day", F.lit("late").alias("decision"))
-    on_time = ordered.where(~F.col("late"))
-    anon = on_time.where(F.col("api_key").isNull()).select(
-        "request_id", "api_key", "day", F.lit("anonymous").alias("decision"))
-    keyed = on_time.where(F.col("api_key").isNotNull()).select("request_id", "api_key", "day", "received_at")
+    late = F.coalesce(F.unix_micros("ts") < F.unix_micros(prior) - lateness_seconds * MICROS, F.lit(False))
+    return ordered.withColumn("late", late).drop("_prior")
+
+
+def decide(marked: DataFrame, api_keys: DataFrame, admitted_before: DataFrame | None = None) -> DataFrame:
+    """Decisions for requests of :func:`with_lateness`, processed in delivery order; the
+    optional state seeds the per-key-day counters."""
+    keyed = marked.where(~F.col("late") & F.col("api_key").isNotNull()).select("request_id", "api_key", "day", "received_at")
+    uncounted = marked.where(F.col("late") | F.col("api_key").isNull()).select(
+        "request_id", "api_key", "day", F.when(F.col("late"), "late").otherwise("anonymous").alias("decision"))
     admitted = admit_in_order(keyed, api_keys, "received_at", admitted_before).select(*OUTPUT_COLUMNS)
-    return admitted.unionByName(anon).unionByName(late)
+    return admitted.unionByName(uncounted)
 
 
 def quota_stream_batch(api_requests: DataFrame, api_keys: DataFrame,
                        lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """The stream's final result computed in one batch (for checks and backfills)."""
-    return decide(_prepared(api_requests), api_keys, lateness_seconds)
+    return decide(with_lateness(_prepared(api_requests), lateness_seconds), api_keys)
 
 
 def start_quota_stream(requests: DataFrame, api_keys: DataFrame, sink: str, checkpoint: str,
@@ -85,7 +85,7 @@ def start_quota_stream(requests: DataFrame, api_keys: DataFrame, sink: str, chec
     spark = requests.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reqs = sinks.undelivered(_prepared(batch), sinks.read_state(spark, sink, "state_seen")).persist()
+        reqs = sinks.undelivered(_prepared(batch), batch, sinks.read_state(spark, sink, "state_seen")).persist()
         maxes = sinks.read_state(spark, sink, "state_max")
         counts = sinks.read_state(spark, sink, "state_admitted")
         max_before = None
@@ -99,7 +99,9 @@ def start_quota_stream(requests: DataFrame, api_keys: DataFrame, sink: str, chec
         before = None
         if counts is not None:
             before = counts.groupBy("api_key", "day").agg(F.sum("admitted").alias("admitted"))
-        decided = decide(reqs, api_keys, lateness_seconds, max_before, before).persist()
+        # kept, as each use would order the whole batch again
+        marked = with_lateness(reqs, lateness_seconds, max_before).persist()
+        decided = decide(marked, api_keys, before).persist()
         admitted = decided.where(F.col("decision") == "admitted").groupBy("api_key", "day").agg(
             F.count("*").alias("admitted"))
         try:
@@ -112,6 +114,7 @@ def start_quota_stream(requests: DataFrame, api_keys: DataFrame, sink: str, chec
             }, partition_by={"state_seen": ["day"], "state_admitted": ["day"]})
         finally:
             decided.unpersist()
+            marked.unpersist()
             reqs.unpersist()
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -27,7 +27,7 @@ def start_log_ingest(raw: DataFrame, sink: str, checkpoint: str, available_now:
     spark = raw.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = sinks.undelivered(request_log(batch), sinks.read_state(spark, sink, "requests"))
+        clean = sinks.undelivered(request_log(batch), batch, sinks.read_state(spark, sink, "requests"))
         sinks.commit_batch(spark, sink, batch_id,
                            {"requests": clean, "quarantine": rejected_log_rows(batch)},
                            partition_by={"requests": ["day"]})

@@ -77,12 +77,12 @@ def read_table(spark: SparkSession, sink: str, name: str) -> DataFrame:
     return table
 
 
-def undelivered(requests: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """``requests`` whose id is not in ``stored``, which is partitioned by ``day``.
+def undelivered(requests: DataFrame, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``requests``, taken from ``batch``, whose id is not in ``stored``, which is partitioned by ``day``.
 
     A redelivery repeats the request's time and so its day, however late it comes:
-    only the partitions of the days in ``requests`` are read."""
+    only the partitions of the days in ``batch`` are read."""
     if stored is None:
         return requests
-    days = [r["day"] for r in requests.select("day").distinct().collect()]
+    days = [r["day"] for r in batch.where("ts is not null").select(F.to_date("ts").alias("day")).distinct().collect()]
     return requests.join(stored.where(F.col("day").isin(days)).select("request_id"), "request_id", "left_anti")

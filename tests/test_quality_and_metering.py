@@ -98,3 +98,13 @@ def test_page_order_is_binary(spark):
     assert [r["food_number"] for r in rows] == ["10001", "1001", "10010"]
     assert {r["total"] for r in rows} == {4}
     assert catalog.page_foods(master, limit=3, offset=10).count() == 0
+
+
+def test_requests_are_read_once_to_count_and_once_to_decide(spark):
+    """Thirty requests of one key in each of five minutes, and a limit of 100 that is reached within the fourth."""
+    keys = spark.createDataFrame([("a", "free")], "api_key string, plan string")
+    requests = spark.range(150).select(F.col("id").alias("request_id"), F.lit("a").alias("api_key"), F.lit(dt.date(2024, 5, 1)).alias("day"),
+                                       F.timestamp_seconds(1_714_521_600 + 2 * F.col("id")).alias("ts"))
+    decided = metering.admit_in_order(requests, keys)
+    assert {r.request_id for r in decided.where("decision = 'admitted'").collect()} == set(range(100)) and decided.count() == 150
+    assert decided._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
