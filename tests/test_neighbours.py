@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foodcomp.operators import similarity, spelling
 
@@ -61,3 +62,18 @@ def test_nearest_foods(spark, monkeypatch, cell, part):
         want |= {(f, n + 1, g, d) for n, (d, g) in enumerate(others[:4])}
     found = {(r.food_number, r["rank"], r.similar_food_number, round(r.distance, 6)) for r in similarity.food_similarity(master, facts, k=4).collect()}
     assert found == want
+
+
+def test_similarity_derives_each_fact_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(x):
+        read.add(1)
+        return x
+
+    master = spark.createDataFrame([(str(i), "01", f"name {i}") for i in range(20)], "food_number string, group_code string, food_name string")
+    rows = [(str(i), tag, "main", float(i * n)) for i in range(20) for n, tag in enumerate("ABC")]
+    facts = spark.createDataFrame(rows, "food_number string, tag string, table_id string, value double").withColumn("value", value("value"))
+    assert similarity.food_similarity(master, facts, k=3).count() == 60
+    assert read.value == len(rows)
