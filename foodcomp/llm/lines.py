@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from foodcomp.llm.bloom import in_filter, seen_twice
-from foodcomp.llm.common import free_name, texts
+from foodcomp.llm.common import free_name, small_batches, texts
 
 SPACES = b" \t\n\r\x0b\f"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -89,6 +89,7 @@ def dedup_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     the smallest id keeps it, with all its occurrences there. A null text becomes one
     empty line. Rows that share an id count as one document; rows without an id keep
     every line and take none from others. A column with the name ``into`` is replaced."""
+    small_batches(documents.sparkSession)
     drops, key = free_name(documents, "_drops"), free_name(documents, "_id")
 
     @F.arrow_udf("struct<text:string,n_lines:bigint,n_dropped:bigint>")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from foodcomp.llm.bloom import in_filter
-from foodcomp.llm.common import lists, shingle_codes, stored, texts, word_codes
+from foodcomp.llm.common import lists, shingle_codes, small_batches, stored, texts, word_codes
 from foodcomp.llm.components import components
 
 #: One n-gram in so many is looked at before whole sets are.
@@ -316,6 +316,7 @@ def group_similar(documents: DataFrame, size: int = 4, percent: int = 85, doc_id
     words is one run. A null, empty or blank text has no run and is its own component.
     Repeated rows are linked. A row without an id has no component and links nothing.
     Other columns of the input are left out."""
+    small_batches(documents.sparkSession)
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     known = stored(summaries(rows, size), "sets")
     named = known.where("n > 0 and doc_id is not null")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foodcomp.llm.common import stored, texts
+from foodcomp.llm.common import small_batches, stored, texts
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Rows of one length are numbered in so many groups, so that no length lands in one task.
@@ -83,6 +83,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, en
     """The pieces of each document: its ids, then ``end_id``, cut at every ``capacity`` ids.
 
     ``vocabulary`` is the text of a tokenizer's JSON file."""
+    small_batches(documents.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

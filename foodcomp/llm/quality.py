@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foodcomp.llm.common import free_name, shingle_codes, stored, texts, word_codes
+from foodcomp.llm.common import free_name, shingle_codes, small_batches, stored, texts, word_codes
 
 SPACES = b" \t\n\r\x0b\f"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -115,6 +115,7 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", max_ho
     text has no words and fails. Documents without a host are judged as one host.
     Repeated rows are judged alike. Columns of the input stay, whatever their names;
     only one with the name ``into`` is replaced."""
+    small_batches(documents.sparkSession)
     m, key = free_name(documents, "_measures"), free_name(documents, "_host")
     measured = documents.withColumn(m, measures(F.col(text)))
     base = base_failure(F.col(m))

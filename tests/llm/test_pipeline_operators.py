@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foodcomp.llm import lines, mixing, ngram_join, packing, quality
+from foodcomp.llm import common, lines, mixing, ngram_join, packing, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -174,6 +175,24 @@ def test_letter_case_counts_in_special_tokens_and_before_marks(vocabulary):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("operator", [quality.keep_good, lines.dedup_lines, ngram_join.group_similar])
+def test_workers_get_few_texts_at_once(spark, odd_texts, operator):
+    def largest():
+        sizes = spark.range(0, 3000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], names=["id"]) for b in batches), "id long")
+        return max(r.id for r in sizes.collect())
+
+    before = spark.conf.get(common.BATCH_SETTING, None)
+    try:
+        spark.conf.unset(common.BATCH_SETTING)
+        operator(odd_texts)
+        assert largest() == 1000
+        spark.conf.set(common.BATCH_SETTING, "700")
+        operator(odd_texts)
+        assert largest() == 700
+    finally:
+        spark.conf.unset(common.BATCH_SETTING) if before is None else spark.conf.set(common.BATCH_SETTING, before)
+
+
 @pytest.mark.parametrize("capacity", [10, 64, 4096])
 def test_plan_places_every_length(capacity):
     draw = np.random.default_rng(capacity)
