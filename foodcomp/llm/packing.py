@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,43 +24,57 @@ from foodcomp.llm.common import small_batches, stored, texts
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Rows of one length are numbered in so many groups, so that no length lands in one task.
 GROUPS = 1024
-#: Where the case of letters may count: special tokens, and combining marks, which UTF-8 writes with bytes above Latin letters.
-CASED = re.compile(rb"<\||[\xca-\xff]")
+#: Bytes above those of Latin letters; combining marks, before which the case of letters may count, are written with them.
+HIGH = re.compile(rb"[\xca-\xff]")
 #: A full stop or comma that ends a word of letters is a token of its own.
-STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+STOP = re.compile(rb"([.,])(?<=[a-z].)(?=\s)")
+#: Lower-case Latin letters, which normalisation leaves as they are.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+")
 #: Bytes of text whose words are looked up together.
 TOGETHER = 1 << 18
 
 
 def words(text: bytes) -> list[bytes]:
     """The words of a text, or others with the same ids that recur more often."""
-    return (text if CASED.search(text) else STOP.sub(rb" \1", text.lower())).split()
+    cased = b"<|" in text or (not text.isascii() and HIGH.search(text))  # special tokens have a case, too
+    return (text if cased else STOP.sub(rb" \1", text.lower())).split()
 
 
-class WordIds(dict):
-    """The ids of each word as little-endian 32-bit bytes.
+class WordIds:
+    """The ids of each word as little-endian 32-bit bytes, by a lower-casing vocabulary of bytes.
 
     White space ends every token of the vocabulary, so a text's ids are those of its
     words, one after another. Words recur; each is encoded once, and the table is emptied
     at ``limit`` words to bound its memory."""
 
     def __init__(self, vocabulary: str, limit: int = 300_000):
-        super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
+        self.known: dict[bytes, bytes] = {}
 
     def learn(self, found: set[bytes]) -> None:
-        """Encode the words that aren't known yet as one text, which takes far less time than one by one."""
-        new = found.difference(self)
-        if len(self) + len(new) > self.limit:
-            self.clear()
+        """Encode the words that aren't known yet: plain ones by the model alone, the others as one
+        text, which takes far less time than one by one."""
+        new = found.difference(self.known)
+        if len(self.known) + len(new) > self.limit:
+            self.known.clear()
             new = found
-        new = list(new)
-        texts = [w.decode("utf-8", "replace") for w in new]
+        plain = list(filter(LETTERS.fullmatch, new))
+        others = list(new.difference(plain))
+        if plain:
+            # the vocabulary spells a byte as the character of that number, but these two, which can't be printed
+            spelt = b" ".join(plain).decode("latin-1").replace("\xa0", "\u0142").replace("\xad", "\u0143").split(" ")
+            tokenize = self.tokenizer.model.tokenize
+            tokens = [[token.id for token in tokenize(word)] for word in spelt]
+            self.keep(plain, list(chain.from_iterable(tokens)), np.cumsum(list(map(len, tokens))))
+        texts = [w.decode("utf-8", "replace") for w in others]
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        ends = (4 * np.searchsorted([begin for begin, _ in encoded.offsets], begins)).tolist()
-        self.update(zip(new, [ids[begin:end] for begin, end in zip(ends, ends[1:])]))
+        self.keep(others, encoded.ids, np.searchsorted([begin for begin, _ in encoded.offsets], begins[1:]))
+
+    def keep(self, new: list[bytes], ids: list[int], ends: np.ndarray) -> None:
+        """Each word's ids end at the place in ``ids`` that ``ends`` gives."""
+        packed, ends = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
+        self.known.update(zip(new, [packed[begin:end] for begin, end in zip([0, *ends], ends)]))
 
     def of_texts(self, owned: Iterator[tuple]) -> Iterator[tuple]:
         """(owner, ids) for each (owner, text), some texts at a time."""
@@ -75,7 +90,7 @@ class WordIds(dict):
     def of_words(self, held: list[tuple]) -> Iterator[tuple]:
         self.learn(set().union(*(found for _, found in held)))
         for owner, found in held:
-            yield owner, b"".join(map(self.__getitem__, found))
+            yield owner, b"".join(map(self.known.__getitem__, found))
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1, doc_id: str = "doc_id",
